@@ -69,8 +69,10 @@ def group_stat_name(col: str, key: str, fn: str = "mean", min_count: int = 10, p
 def apply_group_stats(df: DataFrame, state: GroupStatsState, prefix: str = "feature_") -> DataFrame:
     """Attach each row's group statistic (or the fallback) as a feature column."""
     names = {v: group_stat_name(v, state.key, "mean", state.min_count, prefix) for v in state.value_cols}
-    lookup = state.common.select(state.key, *[F.col(v).alias(f"_gs_{v}") for v in state.value_cols])
-    joined = lookup_join(df, lookup, [state.key], "left")
+    lookup = state.common.select(
+        state.key, "support", *[F.col(v).alias(f"_gs_{v}") for v in state.value_cols]
+    )
+    joined = lookup_join(df, lookup, [state.key], "left", weight="support").drop("support")
     out = joined
     for v in state.value_cols:
         fb = state.fallback.get(v)
@@ -83,5 +85,6 @@ def apply_group_stats(df: DataFrame, state: GroupStatsState, prefix: str = "feat
 
 def rare_rows(fit: DataFrame, state: GroupStatsState) -> DataFrame:
     """Fit rows whose key is not a common group (NULL keys included): the rare pool."""
-    common_keys = state.common.select(state.key)
-    return fit.join(common_keys, [state.key], "left_anti")
+    common_keys = state.common.select(state.key, "support", F.lit(True).alias("_common"))
+    marked = lookup_join(fit, common_keys, [state.key], "left", weight="support")
+    return marked.where(F.col("_common").isNull()).drop("_common", "support")

@@ -19,47 +19,55 @@ def lookup_join(
     lookup: DataFrame,
     keys: list[str] | str,
     how: str = "left",
+    weight: str | None = None,
     max_hot_keys: int | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` (many per key, possibly skewed) to ``lookup`` (one row per key).
 
     A plain shuffle join sends every row of a key to one task, so a key holding
-    a third of the rows would stall one task. Here keys holding more than
-    1/``max_hot_keys`` of the rows are *hot*: there are at most ``max_hot_keys``
-    of them, so their lookup rows have a proven size bound and are broadcast,
-    and their rows are joined where they already are. All other rows take the
-    usual shuffle join. Rows with a NULL key never match and skip the join.
-    ``how`` is ``left`` or ``inner``.
+    a third of the rows would stall one task. Keys holding more than
+    1/``max_hot_keys`` of the total weight are *hot*; there are at most
+    ``max_hot_keys`` of them, so that key list has a proven size bound and is
+    broadcast. Rows of hot keys (and rows with a NULL key, which never match)
+    get a salt spread over ``salts`` values and the hot lookup rows are copied
+    once per salt, so each hot key is joined by many tasks; other rows keep
+    salt 0. ``weight`` names a lookup column holding each key's expected row
+    count (such as the support a statistic was fitted on); without it the keys
+    of ``rows`` are counted, which reads ``rows`` once more.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
     spark = rows.sparkSession
     limit = max_hot_keys or max(64, 2 * shuffle_partitions(spark))
+    n_salts = salts or max(8, shuffle_partitions(spark))
 
-    keyed = rows.where(~_null_key(keys))
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
+    if weight is None:
+        weights = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_w"))
+    else:
+        weights = lookup.select(*keys, F.col(weight).cast("double").alias("_w"))
+    weights = weights.where(~_null_key(keys))
+    total = weights.agg(F.sum("_w").alias("_total")).withColumn("_one", F.lit(1))
     hot = (
-        counts.withColumn("_one", F.lit(1))
+        weights.withColumn("_one", F.lit(1))
         .join(F.broadcast(total), "_one")
-        .where(F.col("_n") * F.lit(limit) > F.col("_total"))
-        .select(*keys)
+        .where(F.col("_w") * F.lit(limit) > F.col("_total"))
+        .select(*keys, F.lit(True).alias("_hot"))
     )
-    hot_b = F.broadcast(hot)
-    hot_lookup = lookup.join(hot_b, keys, "left_semi")
-
-    hot_rows = keyed.join(hot_b, keys, "left_semi").join(F.broadcast(hot_lookup), keys, how)
-    cold_rows = keyed.join(hot_b, keys, "left_anti").join(lookup, keys, how)
-    out = hot_rows.unionByName(cold_rows)
-    if how == "left":
-        extra = [c for c in lookup.columns if c not in keys]
-        types = dict(lookup.dtypes)
-        nulls = rows.where(_null_key(keys)).select(
-            *rows.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
-        )
-        out = out.unionByName(nulls)
-    return out
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n_salts))
+    salted_rows = (
+        rows.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", F.when(F.col("_hot") | _null_key(keys), spread).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+    )
+    all_salts = F.sequence(F.lit(0), F.lit(n_salts - 1))
+    salted_lookup = (
+        lookup.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0)))))
+        .drop("_hot")
+    )
+    return salted_rows.join(salted_lookup, keys + ["_salt"], how).drop("_salt")
 
 
 def attach_by_key(left: DataFrame, right: DataFrame, keys: list[str] | str) -> DataFrame:

@@ -38,9 +38,25 @@ def _clean(c: str) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
+def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str]) -> DataFrame:
+    """Fit rows pre-aggregated by exact point: ``_fx``, ``_fy``, ``_rows`` and
+    ``_sum_v``/``_cnt_v`` per value column. Rows with a NULL or NaN coordinate
+    are never anyone's neighbour and are dropped."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for v in value_cols:
+        val = _clean(v)
+        aggs += [F.sum(val).alias(f"_sum_{v}"), F.count(val).alias(f"_cnt_{v}")]
+    return (
+        fit.select(_clean(x_col).alias("_fx"), _clean(y_col).alias("_fy"), *value_cols)
+        .where(F.col("_fx").isNotNull() & F.col("_fy").isNotNull())
+        .groupBy("_fx", "_fy")
+        .agg(*aggs)
+    )
+
+
 def neighbor_sums(
     probe_points: DataFrame,
-    fit: DataFrame,
+    points: DataFrame,
     x_col: str,
     y_col: str,
     value_cols: list[str],
@@ -49,29 +65,20 @@ def neighbor_sums(
     include_colocated: bool = False,
 ) -> DataFrame:
     """For each distinct probe point, sums and non-NULL counts of ``value_cols``
-    over fit rows with ``distance < radius`` (and ``distance > 0`` unless
-    ``include_colocated``). Output: x, y, ``_rows`` and ``_sum_v``/``_cnt_v``.
-    Points without neighbours are absent.
+    over fit points (from ``fit_points``) with ``distance < radius`` (and
+    ``distance > 0`` unless ``include_colocated``). Output: x, y, ``_rows`` and
+    ``_sum_v``/``_cnt_v``. Points without neighbours are absent.
     """
     width = float(radius) * (1.0 + 1e-6)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for v in value_cols:
-        val = _clean(v)
-        aggs += [F.sum(val).alias(f"_sum_{v}"), F.count(val).alias(f"_cnt_{v}")]
     fit_pts = (
-        fit.select(_clean(x_col).alias("_fx"), _clean(y_col).alias("_fy"), *value_cols)
-        .where(F.col("_fx").isNotNull() & F.col("_fy").isNotNull())
-        .groupBy("_fx", "_fy")
-        .agg(*aggs)
-        .withColumn("_cx", F.floor(F.col("_fx") / width))
+        points.withColumn("_cx", F.floor(F.col("_fx") / width))
         .withColumn("_cy", F.floor(F.col("_fy") / width))
     )
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
     probes = (
-        probe_points.select(F.col(x_col).alias("_px"), F.col(y_col).alias("_py"))
-        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull()
-               & ~F.isnan("_px") & ~F.isnan("_py"))
+        probe_points.select(_clean(x_col).alias("_px"), _clean(y_col).alias("_py"))
+        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
         .distinct()
         .withColumn("_o", F.explode(offsets))
         .withColumn("_cx", F.floor(F.col("_px") / width) + F.col("_o.dx"))
@@ -114,7 +121,26 @@ def neighbor_means(
     receives the number of neighbour rows (0 when none).
     """
     names = names or {v: neighbor_stat_name(v, metric) for v in value_cols}
-    sums = neighbor_sums(probe, fit, x_col, y_col, value_cols, radius, metric, include_colocated)
+    points = fit_points(fit, x_col, y_col, value_cols)
+    return neighbor_means_from_points(
+        probe, points, x_col, y_col, value_cols, radius, metric, include_colocated, names, count_col
+    )
+
+
+def neighbor_means_from_points(
+    probe: DataFrame,
+    points: DataFrame,
+    x_col: str,
+    y_col: str,
+    value_cols: list[str],
+    radius: float,
+    metric: str,
+    include_colocated: bool,
+    names: dict,
+    count_col: str | None = None,
+) -> DataFrame:
+    """``neighbor_means`` against fit points already aggregated by ``fit_points``."""
+    sums = neighbor_sums(probe, points, x_col, y_col, value_cols, radius, metric, include_colocated)
     per_point = sums.select(
         F.col(x_col).alias("_kx"), F.col(y_col).alias("_ky"),
         *[(F.col(f"_sum_{v}") / F.col(f"_cnt_{v}")).alias(names[v]) for v in value_cols],
