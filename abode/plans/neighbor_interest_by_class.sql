@@ -6,7 +6,9 @@ inc AS (
   SELECT p.listing_id, p.interest_level, avg(f.code) AS interest_nbr_mean
   FROM lab p
   LEFT JOIN lab f
-    ON greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) < 0.001
+    ON p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+   AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+   AND greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) < 0.001
   GROUP BY p.listing_id, p.interest_level
 ),
 classes AS (SELECT * FROM (VALUES ('low'), ('medium'), ('high')) t(interest_level))

@@ -9,5 +9,7 @@ SELECT p.listing_id,
        p.price - avg(f.price) AS feature_price_diff
 FROM pr p
 LEFT JOIN fit f
-  ON greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) < 0.001 AND greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) > 0
+  ON p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+ AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+ AND greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) < 0.001 AND greatest(abs(p.latitude - f.latitude), abs(p.longitude - f.longitude)) > 0
 GROUP BY p.listing_id, p.price
