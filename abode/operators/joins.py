@@ -48,13 +48,8 @@ def lookup_join(
     else:
         weights = lookup.select(*keys, F.col(weight).cast("double").alias("_w"))
     weights = weights.where(~_null_key(keys))
-    total = weights.agg(F.sum("_w").alias("_total")).withColumn("_one", F.lit(1))
-    hot = (
-        weights.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_w") * F.lit(limit) > F.col("_total"))
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
+    total = weights.agg(F.sum("_w")).scalar()
+    hot = weights.where(F.col("_w") * F.lit(limit) > total).select(*keys, F.lit(True).alias("_hot"))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n_salts))
     salted_rows = (
         rows.join(F.broadcast(hot), keys, "left")
