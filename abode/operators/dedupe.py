@@ -7,32 +7,43 @@ from pyspark.sql import DataFrame, functions as F
 from abode.functions import holdout_flag, interest_code, parse_timestamp
 
 
-def distinct_by_key(df: DataFrame, key: str | list[str] = "listing_id") -> DataFrame:
-    """Keep one row per key. Rows sharing a key are exact copies in these tables,
-    so which copy survives does not matter; the aggregation combines map-side."""
+def distinct_by_key(df: DataFrame, key: str | list[str] = "listing_id", columns: list[str] | None = None) -> DataFrame:
+    """One row per key, keeping ``columns`` (default: all).
+
+    In these tables rows sharing a key are exact copies, so the distinct rows
+    of any projection that includes the key are one per key. Projecting first
+    lets the scan skip unused columns (long descriptions, photo lists), and a
+    distinct over the projection runs as a hash aggregate that collapses
+    copies map-side, so a key with very many copies never lands on one task.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if columns is not None:
+        df = df.select(*keys, *[c for c in columns if c not in keys])
+    return df.distinct()
 
 
-def labelled_listings(listings: DataFrame) -> DataFrame:
+def labelled_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct listings whose label is exactly low, medium or high, with
-    ``interest_code`` and the ``holdout`` flag added."""
+    ``interest_code`` and the ``holdout`` flag added. ``columns`` limits the
+    listing columns kept (``interest_level`` is always kept)."""
+    if columns is not None and "interest_level" not in columns:
+        columns = list(columns) + ["interest_level"]
     return (
-        distinct_by_key(listings)
+        distinct_by_key(listings, "listing_id", columns)
         .withColumn("interest_code", interest_code("interest_level"))
         .where(F.col("interest_code").isNotNull())
         .withColumn("holdout", holdout_flag("listing_id"))
     )
 
 
-def training_rows(listings: DataFrame) -> DataFrame:
+def training_rows(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Labelled listings of the training split: the rows all feature state is fitted on."""
-    return labelled_listings(listings).where(~F.col("holdout"))
+    return labelled_listings(listings, columns).where(~F.col("holdout"))
 
 
-def holdout_rows(listings: DataFrame) -> DataFrame:
+def holdout_rows(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Labelled listings of the holdout split."""
-    return labelled_listings(listings).where(F.col("holdout"))
+    return labelled_listings(listings, columns).where(F.col("holdout"))
 
 
 def with_created_ts(df: DataFrame, src: str = "created", out: str = "created_ts") -> DataFrame:

@@ -13,11 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of job ``name`` (tables as views by their names)."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Jobs that have a plain-SQL statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

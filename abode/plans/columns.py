@@ -14,7 +14,7 @@ from abode.plans.stages import KeepFeatures
 
 def encode_interest(spark: SparkSession, root: str) -> DataFrame:
     """Label codes 0, 1, 2 for exactly low, medium, high; NULL for anything else."""
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["interest_level"]).select(
         "listing_id", "interest_level", interest_code("interest_level").alias("interest_code")
     )
 
@@ -26,18 +26,18 @@ def unknown_label_count(spark: SparkSession, root: str) -> int:
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Training/holdout assignment by a fixed hash of listing_id."""
-    return distinct_listings(spark, root).select("listing_id", holdout_flag("listing_id").alias("holdout"))
+    return distinct_listings(spark, root, []).select("listing_id", holdout_flag("listing_id").alias("holdout"))
 
 
 def one_hot_interest(spark: SparkSession, root: str) -> DataFrame:
     """One 0/1 indicator per class for each labelled listing."""
-    coded = distinct_listings(spark, root).withColumn("interest_code", interest_code("interest_level"))
+    coded = distinct_listings(spark, root, ["interest_level"]).withColumn("interest_code", interest_code("interest_level"))
     return coded.where(F.col("interest_code").isNotNull()).select("listing_id", *one_hot("interest_code"))
 
 
 def parse_created(spark: SparkSession, root: str) -> DataFrame:
     """Posting time parsed to a zone-less timestamp, NULL when invalid."""
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["created"]).select(
         "listing_id", "created", parse_timestamp("created").alias("created_ts")
     )
 
@@ -45,7 +45,7 @@ def parse_created(spark: SparkSession, root: str) -> DataFrame:
 def copy_raw_features(spark: SparkSession, root: str) -> DataFrame:
     """bathrooms, bedrooms and price copied under the feature_ prefix."""
     cols = ["bathrooms", "bedrooms", "price"]
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["bathrooms", "bedrooms", "price"]).select(
         "listing_id", *cols, *[F.col(c).alias(f"feature_{c}") for c in cols]
     )
 
@@ -56,7 +56,7 @@ def keep_feature_columns(spark: SparkSession, root: str) -> DataFrame:
     The input mixes names that must be kept with look-alikes that must not
     (other case, no underscore, the prefix not at the start).
     """
-    mixed = distinct_listings(spark, root).select(
+    mixed = distinct_listings(spark, root, ["price", "photos", "bedrooms"]).select(
         "listing_id",
         "price",
         F.col("price").alias("feature_price"),
@@ -70,7 +70,7 @@ def keep_feature_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def price_room_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Price per bedroom and per bathroom, keeping infinities for x/0."""
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["price", "bedrooms", "bathrooms"]).select(
         "listing_id",
         safe_divide("price", "bedrooms").alias("feature_price_bedroom_ratio"),
         safe_divide("price", "bathrooms").alias("feature_price_bathrooms_ratio"),
@@ -79,7 +79,7 @@ def price_room_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def expression_feature(spark: SparkSession, root: str) -> DataFrame:
     """A user template over named columns, one of them with a dot in its name."""
-    src = distinct_listings(spark, root).select(
+    src = distinct_listings(spark, root, ["bedrooms", "bathrooms"]).select(
         "listing_id", F.col("bedrooms").alias("rooms.total"), "bathrooms"
     )
     expr = template_column("{0}*pow({1},2)-{0}", ["rooms.total", "bathrooms"])
@@ -88,7 +88,7 @@ def expression_feature(spark: SparkSession, root: str) -> DataFrame:
 
 def array_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Number of photos and of amenity tags (NULL for a NULL array)."""
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["photos", "features"]).select(
         "listing_id",
         F.when(F.col("photos").isNotNull(), F.size("photos")).cast("int").alias("feature_photos_len"),
         F.when(F.col("features").isNotNull(), F.size("features")).cast("int").alias("feature_features_len"),
@@ -97,7 +97,7 @@ def array_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def amenity_flags(spark: SparkSession, root: str) -> DataFrame:
     """Thirteen boolean amenity flags from the tag lists."""
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["features"]).select(
         "listing_id", *[keyword_flag("features", p).alias(f"feature_{n}") for n, p in AMENITY_PATTERNS]
     )
 
@@ -105,7 +105,7 @@ def amenity_flags(spark: SparkSession, root: str) -> DataFrame:
 def created_parts(spark: SparkSession, root: str) -> DataFrame:
     """Month and day of month of the posting time."""
     ts = parse_timestamp("created")
-    return distinct_listings(spark, root).select(
+    return distinct_listings(spark, root, ["created"]).select(
         "listing_id",
         F.month(ts).cast("int").alias("feature_time_month"),
         F.dayofmonth(ts).cast("int").alias("feature_time_day"),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.functions import AMENITY_PATTERNS, CLASSES, interest_code, keyword_flag
-from abode.operators.dedupe import distinct_by_key
 from abode.operators.profile import describe, histogram, rows_at_max, tag_counts, top_k
-from abode.plans.common import distinct_listings, labelled, new_listings
+from abode.plans.common import distinct_listings, distinct_new_listings, labelled
 
 NUMERIC = ["price", "bedrooms", "bathrooms", "latitude", "longitude"]
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -19,7 +18,7 @@ def _classes(spark: SparkSession) -> DataFrame:
 
 def class_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct listings in each class (other labels count in the total)."""
-    d = distinct_listings(spark, root)
+    d = distinct_listings(spark, root, ["interest_level"])
     agg = d.agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count(F.when(F.col("interest_level") == c, 1)).alias(c) for c in CLASSES],
@@ -35,14 +34,14 @@ def class_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of each numeric column."""
-    return describe(distinct_listings(spark, root), NUMERIC)
+    return describe(distinct_listings(spark, root, NUMERIC), NUMERIC)
 
 
 def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate price percentiles over labelled and unlabelled listings
     (rank error well within 0.1%), from a mergeable sketch."""
-    prices = distinct_listings(spark, root).select("price").unionByName(
-        distinct_by_key(new_listings(spark, root)).select("price")
+    prices = distinct_listings(spark, root, ["price"]).select("price").unionByName(
+        distinct_new_listings(spark, root, ["price"]).select("price")
     )
     est = prices.agg(F.percentile_approx("price", QUANTILES, 10000).alias("_p"))
     return est.select(F.explode(F.arrays_zip(
@@ -52,12 +51,12 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Listings in ten equal price bins over 0 to 10,000, empty bins kept."""
-    return histogram(distinct_listings(spark, root), "price", 0.0, 10000.0, 10)
+    return histogram(distinct_listings(spark, root, ["price"]), "price", 0.0, 10000.0, 10)
 
 
 def class_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each numeric column per class present."""
-    lab = labelled(spark, root)
+    lab = labelled(spark, root, ["bathrooms", "bedrooms", "price", "latitude", "longitude"])
     return lab.groupBy("interest_level").agg(
         F.count(F.lit(1)).alias("listings"),
         *[F.avg(c).alias(f"mean_{c}") for c in ["bathrooms", "bedrooms", "price", "latitude", "longitude"]],
@@ -66,28 +65,28 @@ def class_means(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each lower-cased amenity tag."""
-    return tag_counts(distinct_listings(spark, root))
+    return tag_counts(distinct_listings(spark, root, ["features"]))
 
 
 def top_tags(spark: SparkSession, root: str) -> DataFrame:
     """The thirty most frequent lower-cased tags, ties by tag text."""
-    return top_k(tag_counts(distinct_listings(spark, root)), 30)
+    return top_k(tag_counts(distinct_listings(spark, root, ["features"])), 30)
 
 
 def tag_search(spark: SparkSession, root: str, pattern: str = "doorman") -> DataFrame:
     """Lower-cased tags matching a regular expression, with their counts."""
-    return tag_counts(distinct_listings(spark, root)).where(F.col("tag").rlike(pattern))
+    return tag_counts(distinct_listings(spark, root, ["features"])).where(F.col("tag").rlike(pattern))
 
 
 def rows_at_max_price(spark: SparkSession, root: str) -> DataFrame:
     """Listings tied at the highest price, first by listing id marked."""
-    d = distinct_listings(spark, root).select("listing_id", "price", "latitude", "longitude")
+    d = distinct_listings(spark, root, ["price", "latitude", "longitude"])
     return rows_at_max(d, "price", "listing_id").select("listing_id", "price", "latitude", "longitude", "first")
 
 
 def flag_rates_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Share of each class's listings whose tags match each amenity pattern."""
-    lab = labelled(spark, root)
+    lab = labelled(spark, root, ["features"])
     per = lab.groupBy("interest_level").agg(
         F.count(F.lit(1)).alias("listings"),
         *[F.sum(keyword_flag("features", p).cast("long")).alias(n) for n, p in AMENITY_PATTERNS],

@@ -18,7 +18,7 @@ def _timed(df: DataFrame) -> DataFrame:
 
 
 def _timed_fit(spark: SparkSession, root: str) -> DataFrame:
-    return _timed(fit_rows(spark, root)).where(F.col("created_ts").isNotNull()).select(
+    return _timed(fit_rows(spark, root, ["created", "price"])).where(F.col("created_ts").isNotNull()).select(
         "listing_id", "created_ts", "price"
     )
 
@@ -41,7 +41,7 @@ def rolling_price_mean_time(spark: SparkSession, root: str) -> DataFrame:
 def trailing_day_price_mean(spark: SparkSession, root: str) -> DataFrame:
     """Holdout listings: mean price of training listings in (t - 1 day, t)."""
     fit = _timed_fit(spark, root)
-    probe = _timed(probe_rows(spark, root)).select("listing_id", "created_ts")
+    probe = _timed(probe_rows(spark, root, ["created"])).select("listing_id", "created_ts")
     out = trailing_mean(fit, probe, "created_ts", "listing_id", "price", "1 day", False,
                         "trailing_price_mean", "trailing_rows")
     return out.select("listing_id", "trailing_price_mean", "trailing_rows")
@@ -49,7 +49,7 @@ def trailing_day_price_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill_price(spark: SparkSession, root: str) -> DataFrame:
     """All listings with a posting time: price carried forward in time order."""
-    rows = _timed(distinct_listings(spark, root)).where(F.col("created_ts").isNotNull())
+    rows = _timed(distinct_listings(spark, root, ["created", "price"])).where(F.col("created_ts").isNotNull())
     out = forward_fill(rows.select("listing_id", "created_ts", "price"), "created_ts", "listing_id",
                        "price", "price_filled")
     return out.select("listing_id", "created_ts", "price", "price_filled")
@@ -58,7 +58,7 @@ def forward_fill_price(spark: SparkSession, root: str) -> DataFrame:
 def asof_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Holdout listings: price and time of the latest priced training listing at or before them."""
     fit = _timed_fit(spark, root).where(F.col("price").isNotNull()).withColumn("asof_created_ts", F.col("created_ts"))
-    probe = _timed(probe_rows(spark, root)).select("listing_id", "created_ts")
+    probe = _timed(probe_rows(spark, root, ["created"])).select("listing_id", "created_ts")
     out = asof_lookup(probe, fit, "created_ts", "listing_id", ["price", "asof_created_ts"],
                       {"price": "asof_price", "asof_created_ts": "asof_created_ts"})
     return out.select("listing_id", "asof_price", "asof_created_ts")
@@ -69,9 +69,9 @@ def price_rollup_history(spark: SparkSession, root: str) -> DataFrame:
     their posting time, and that mean minus their price."""
     from abode.plans.stages import RollingHistory
 
-    fit = fit_rows(spark, root).select("listing_id", "created", "price")
+    fit = fit_rows(spark, root, ["created", "price"]).select("listing_id", "created", "price")
     model = RollingHistory("created", "listing_id", "price", ROLL_ROWS).fit(fit)
-    probe = probe_rows(spark, root).select("listing_id", "created", "price")
+    probe = probe_rows(spark, root, ["created", "price"]).select("listing_id", "created", "price")
     name = model.output_name()
     out = model.transform(probe)
     return out.select(
@@ -82,7 +82,7 @@ def price_rollup_history(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_price_series(spark: SparkSession, root: str) -> DataFrame:
     """All priced listings with a posting time, numbered 1, 2, 3, ... in time order."""
-    rows = _timed(distinct_listings(spark, root)).where(
+    rows = _timed(distinct_listings(spark, root, ["created", "price"])).where(
         F.col("created_ts").isNotNull() & F.col("price").isNotNull()
     ).select("listing_id", "created_ts", "price")
     return ordered_series(rows, "created_ts", "listing_id").select("listing_id", "created_ts", "price", "seq")

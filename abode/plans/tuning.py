@@ -18,7 +18,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.functions import CLASSES
-from abode.plans.common import fit_rows
+from abode.plans.common import RECIPE_COLUMNS, fit_rows
 from abode.plans.model import BOOST, InterestBoost, TreeInputs
 from abode.plans.recipe import FEATURES, fit_recipe
 from abode.plans.stages import _Configured, _p
@@ -98,7 +98,7 @@ def cross_validate(train: DataFrame, grid: dict | None = None, folds: int = FOLD
 def tune_interest_model(spark: SparkSession, root: str, grid: dict | None = None) -> DataFrame:
     """Cross-validated log loss of each setting on the labelled training split;
     the chosen setting is also written beside the model."""
-    result = cross_validate(fit_rows(spark, root), grid)
+    result = cross_validate(fit_rows(spark, root, RECIPE_COLUMNS), grid)
     save_table(result, work_dir(spark, "tuning", key_of(root)))
     return result
 

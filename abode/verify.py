@@ -17,7 +17,7 @@ import pandas as pd
 TABLES = ("listings", "new_listings", "listing_json", "listing_fixes")
 
 
-def run_reference_sql(root: str, sql: str) -> pd.DataFrame:
+def run_sql_statement(root: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB with the tables under ``root`` as views."""
     import duckdb
 
@@ -91,4 +91,4 @@ def compare(actual: pd.DataFrame, expected: pd.DataFrame, show: int = 5) -> list
 
 def check_job(spark_df, root: str, sql: str) -> list[str]:
     """Compare a Spark DataFrame with the result of ``sql`` over ``root``."""
-    return compare(spark_df.toPandas(), run_reference_sql(root, sql))
+    return compare(spark_df.toPandas(), run_sql_statement(root, sql))
