@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from abode.session import scratch_path, shuffle_partitions
+from abode.session import materialize, shuffle_partitions
 
 
 def _scan_batches(sum_cols, count_cols, last_cols):
@@ -84,10 +84,7 @@ def running_scan(
     fields += [T.StructField(f"_ls_{c}", T.LongType(), True) for c in sums]
     fields += [T.StructField(f"_lc_{c}", T.LongType(), True) for c in counts]
     fields += [T.StructField(f"_ll_{c}", types[c], True) for c in lasts]
-    scanned = base.mapInArrow(_scan_batches(sums, counts, lasts), T.StructType(fields))
-    path = scratch_path(spark, "scan")
-    scanned.write.parquet(path)
-    scanned = spark.read.parquet(path)
+    scanned = materialize(base.mapInArrow(_scan_batches(sums, counts, lasts), T.StructType(fields)), "scan")
 
     summary_aggs = [F.max("_lpos").alias("_n")]
     summary_aggs += [F.max_by(f"_ls_{c}", "_lpos").alias(f"_ts_{c}") for c in sums]

@@ -74,3 +74,12 @@ def key_of(text: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(text).encode("utf-8")).hexdigest()[:16]
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and return it read back: later plans start from the stored rows instead
+    of recomputing (and re-shuffling) its lineage, and survive executor loss."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
