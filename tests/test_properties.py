@@ -94,3 +94,24 @@ def test_grid_join_equals_brute_force(spark, seed, metric, colocated):
     assert got.keys() == want.keys()
     for k in want:
         assert (got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-12), k
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_approx_quartiles_within_rank_error(spark, request, which):
+    from abode.plans.common import distinct_listings, distinct_new_listings
+    from abode.plans.profiling import approx_price_quartiles
+
+    root = request.getfixturevalue(which)
+    prices = sorted(
+        r.price for r in distinct_listings(spark, root, ["price"]).unionByName(
+            distinct_new_listings(spark, root, ["price"])).collect()
+        if r.price is not None
+    )
+    n = len(prices)
+    got = approx_price_quartiles(spark, root).collect()
+    assert [r.q for r in got] == [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+    for r in got:
+        below = sum(p < r.price for p in prices)
+        at_most = sum(p <= r.price for p in prices)
+        assert r.price in prices
+        assert below <= (r.q + 0.001) * n and at_most >= (r.q - 0.001) * n, r
