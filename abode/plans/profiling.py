@@ -129,3 +129,37 @@ def listing_profile_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def manager_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager_id over distinct listings (labelled or not): listings,
+    listings with a valid posting time, the distinct ISO weeks they were
+    posted in, listings per active week, and the share of the manager's
+    labelled listings that are high interest (NULL without labelled ones).
+
+    Bulk posters whose listings draw little interest stand out here.
+    """
+    from abode.functions import interest_code, parse_timestamp
+
+    d = distinct_listings(spark, root, ["manager_id", "created", "interest_level"])
+    ts = parse_timestamp("created")
+    # ISO week: the year of the week's Thursday, then the ISO week number.
+    thursday = F.date_sub(F.to_date(ts), F.weekday(ts) - 3)
+    week = F.when(ts.isNotNull(), F.concat_ws("-", F.year(thursday), F.weekofyear(ts)))
+    code = interest_code("interest_level")
+    per = d.groupBy("manager_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(ts).alias("timed_listings"),
+        F.count(code).alias("_labelled"),
+        F.count(F.when(code == 2, 1)).alias("_high"),
+    )
+    weeks = d.select("manager_id", week.alias("_week")).where(F.col("_week").isNotNull()).distinct() \
+        .groupBy("manager_id").agg(F.count(F.lit(1)).alias("active_weeks"))
+    out = per.join(weeks, "manager_id", "left")
+    n_weeks = F.coalesce(F.col("active_weeks"), F.lit(0))
+    return out.select(
+        "manager_id", F.col("listings").cast("bigint"), F.col("timed_listings").cast("bigint"),
+        n_weeks.cast("bigint").alias("active_weeks"),
+        F.when(n_weeks > 0, F.col("timed_listings") / n_weeks).alias("listings_per_week"),
+        F.when(F.col("_labelled") > 0, F.col("_high") / F.col("_labelled")).alias("high_share"),
+    )
