@@ -20,18 +20,18 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame, functions as F
 
 from abode.functions import (
-    AMENITY_PATTERNS, epoch_micros, keyword_flag, parse_timestamp, safe_divide, template_column,
+    AMENITY_PATTERNS, keyword_flag, parse_timestamp, safe_divide, template_column,
 )
-from abode.operators.groups import GroupStatsState, apply_group_stats, fit_group_stats, group_stat_name
+from abode.operators.groups import GroupStatsState, apply_group_stats, fit_group_stats
 from abode.operators.spatial import fit_points, neighbor_means_from_points, neighbor_stat_name
 from abode.operators.temporal import asof_lookup, rolling_rows_mean
 
 
-def _p(name: str, doc: str, conv=TypeConverters.identity) -> Param:
+def declare_param(name: str, doc: str, conv=TypeConverters.identity) -> Param:
     return Param(Params._dummy(), name, doc, typeConverter=conv)
 
 
-class _Configured(Params):
+class ConfiguredParams(Params):
     """Sets keyword arguments as params."""
 
     def _configure(self, **kwargs):
@@ -84,12 +84,12 @@ class _StatefulModel(Model, MLReadable, MLWritable):
 # ---------------------------------------------------------------- stateless
 
 
-class KeywordFlags(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class KeywordFlags(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """One boolean column per ``[name, regex]``: true when some lower-cased
     element of ``inputCol`` contains a match. Columns are named by ``name``."""
 
-    inputCol = _p("inputCol", "array<string> column to search", TypeConverters.toString)
-    patterns = _p("patterns", "list of [output column, regex]")
+    inputCol = declare_param("inputCol", "array<string> column to search", TypeConverters.toString)
+    patterns = declare_param("patterns", "list of [output column, regex]")
 
     def __init__(self, inputCol: str = "features", patterns=None):
         super().__init__()
@@ -102,11 +102,11 @@ class KeywordFlags(Transformer, _Configured, DefaultParamsReadable, DefaultParam
         return df.withColumns({name: keyword_flag(col, pat) for name, pat in self._get("patterns")})
 
 
-class CopyColumns(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class CopyColumns(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Copy columns under a prefix (``{prefix}{col}``), keeping the originals."""
 
-    inputCols = _p("inputCols", "columns to copy", TypeConverters.toListString)
-    prefix = _p("prefix", "name prefix of the copies", TypeConverters.toString)
+    inputCols = declare_param("inputCols", "columns to copy", TypeConverters.toListString)
+    prefix = declare_param("prefix", "name prefix of the copies", TypeConverters.toString)
 
     def __init__(self, inputCols=None, prefix: str = "feature_"):
         super().__init__()
@@ -118,15 +118,15 @@ class CopyColumns(Transformer, _Configured, DefaultParamsReadable, DefaultParams
         return df.withColumns({f"{pre}{c}": F.col(c) for c in self._get("inputCols")})
 
 
-class ExpressionFeature(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class ExpressionFeature(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Evaluate a template such as ``{0}-{1}`` over ``inputCols`` into
     ``{prefix}{identifier}``. The number of distinct slots must equal the
     number of columns."""
 
-    inputCols = _p("inputCols", "columns bound to {0}, {1}, ...", TypeConverters.toListString)
-    template = _p("template", "Spark SQL arithmetic with {i} slots", TypeConverters.toString)
-    identifier = _p("identifier", "output name after the prefix", TypeConverters.toString)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    inputCols = declare_param("inputCols", "columns bound to {0}, {1}, ...", TypeConverters.toListString)
+    template = declare_param("template", "Spark SQL arithmetic with {i} slots", TypeConverters.toString)
+    identifier = declare_param("identifier", "output name after the prefix", TypeConverters.toString)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, inputCols=None, template=None, identifier=None, prefix: str = "feature_"):
         super().__init__()
@@ -140,14 +140,14 @@ class ExpressionFeature(Transformer, _Configured, DefaultParamsReadable, Default
         return df.withColumn(self._get("prefix") + self._get("identifier"), expr.cast("double"))
 
 
-class RatioFeature(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class RatioFeature(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """``numerator / denominator`` as DOUBLE, keeping ±Infinity for x/0 and
     giving NULL for 0/0, into ``{prefix}{identifier}``."""
 
-    numeratorCol = _p("numeratorCol", "numerator column", TypeConverters.toString)
-    denominatorCol = _p("denominatorCol", "denominator column", TypeConverters.toString)
-    identifier = _p("identifier", "output name after the prefix", TypeConverters.toString)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    numeratorCol = declare_param("numeratorCol", "numerator column", TypeConverters.toString)
+    denominatorCol = declare_param("denominatorCol", "denominator column", TypeConverters.toString)
+    identifier = declare_param("identifier", "output name after the prefix", TypeConverters.toString)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, numeratorCol=None, denominatorCol=None, identifier=None, prefix: str = "feature_"):
         super().__init__()
@@ -160,11 +160,11 @@ class RatioFeature(Transformer, _Configured, DefaultParamsReadable, DefaultParam
         return df.withColumn(out, safe_divide(self._get("numeratorCol"), self._get("denominatorCol")))
 
 
-class ArrayLength(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class ArrayLength(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Element count of each array column into ``{prefix}{col}_len`` (NULL for NULL)."""
 
-    inputCols = _p("inputCols", "array columns", TypeConverters.toListString)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    inputCols = declare_param("inputCols", "array columns", TypeConverters.toListString)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, inputCols=None, prefix: str = "feature_"):
         super().__init__()
@@ -185,14 +185,14 @@ _DATE_PARTS = {
 }
 
 
-class DateParts(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class DateParts(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Parse ``inputCol`` as a posting time and add ``{prefix}time_{part}`` per
     part (year, month, day, hour, minute, second, weekday). Unparsable text
     gives NULL parts; an input that is already a timestamp is used as is."""
 
-    inputCol = _p("inputCol", "text or timestamp column", TypeConverters.toString)
-    parts = _p("parts", "attributes to extract", TypeConverters.toListString)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    inputCol = declare_param("inputCol", "text or timestamp column", TypeConverters.toString)
+    parts = declare_param("parts", "attributes to extract", TypeConverters.toListString)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, inputCol: str = "created", parts=None, prefix: str = "feature_"):
         super().__init__()
@@ -207,12 +207,12 @@ class DateParts(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWr
         return df.withColumns({f"{pre}time_{p}": _DATE_PARTS[p](ts).cast("int") for p in self._get("parts")})
 
 
-class KeepFeatures(Transformer, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class KeepFeatures(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Keep the pass-through columns, then every column whose name starts with
     exactly ``prefix`` (case-sensitive), in table order."""
 
-    prefix = _p("prefix", "name prefix of kept columns", TypeConverters.toString)
-    passthrough = _p("passthrough", "columns always kept, first", TypeConverters.toListString)
+    prefix = declare_param("prefix", "name prefix of kept columns", TypeConverters.toString)
+    passthrough = declare_param("passthrough", "columns always kept, first", TypeConverters.toListString)
 
     def __init__(self, prefix: str = "feature_", passthrough=None):
         super().__init__()
@@ -229,17 +229,17 @@ class KeepFeatures(Transformer, _Configured, DefaultParamsReadable, DefaultParam
 # ---------------------------------------------------------------- stateful
 
 
-class NeighborStats(Estimator, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class NeighborStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learn fit points; the model adds the mean of each value column over fit
     rows within ``radius`` of every row (``0 < d < radius``, or ``d < radius``
     with ``includeColocated``). Output ``feature_{col}_mean_nbr_{metric}``."""
 
-    xCol = _p("xCol", "first coordinate", TypeConverters.toString)
-    yCol = _p("yCol", "second coordinate", TypeConverters.toString)
-    valueCols = _p("valueCols", "columns to average", TypeConverters.toListString)
-    radius = _p("radius", "strict distance bound", TypeConverters.toFloat)
-    metric = _p("metric", "chebyshev, euclidean or cityblock", TypeConverters.toString)
-    includeColocated = _p("includeColocated", "count rows at distance 0", TypeConverters.toBoolean)
+    xCol = declare_param("xCol", "first coordinate", TypeConverters.toString)
+    yCol = declare_param("yCol", "second coordinate", TypeConverters.toString)
+    valueCols = declare_param("valueCols", "columns to average", TypeConverters.toListString)
+    radius = declare_param("radius", "strict distance bound", TypeConverters.toFloat)
+    metric = declare_param("metric", "chebyshev, euclidean or cityblock", TypeConverters.toString)
+    includeColocated = declare_param("includeColocated", "count rows at distance 0", TypeConverters.toBoolean)
 
     def __init__(self, xCol="latitude", yCol="longitude", valueCols=None, radius=0.001,
                  metric="chebyshev", includeColocated=False):
@@ -257,7 +257,7 @@ class NeighborStats(Estimator, _Configured, DefaultParamsReadable, DefaultParams
         return model
 
 
-class NeighborStatsModel(_StatefulModel, _Configured):
+class NeighborStatsModel(_StatefulModel, ConfiguredParams):
     xCol = NeighborStats.xCol
     yCol = NeighborStats.yCol
     valueCols = NeighborStats.valueCols
@@ -290,16 +290,16 @@ class NeighborStatsModel(_StatefulModel, _Configured):
         )
 
 
-class GroupStats(Estimator, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class GroupStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learn per-group means with a support threshold; rare and unseen keys get
     the mean over the pooled rare rows (or NULL with ``fallback=False``).
     Output ``{prefix}{col}_groupby_{key}_mean_min_{minCount}``."""
 
-    keyCol = _p("keyCol", "group key", TypeConverters.toString)
-    valueCols = _p("valueCols", "columns to average; the first sets support", TypeConverters.toListString)
-    minCount = _p("minCount", "support needed to be a common group", TypeConverters.toInt)
-    fallback = _p("fallback", "pool rare rows for rare and unseen keys", TypeConverters.toBoolean)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    keyCol = declare_param("keyCol", "group key", TypeConverters.toString)
+    valueCols = declare_param("valueCols", "columns to average; the first sets support", TypeConverters.toListString)
+    minCount = declare_param("minCount", "support needed to be a common group", TypeConverters.toInt)
+    fallback = declare_param("fallback", "pool rare rows for rare and unseen keys", TypeConverters.toBoolean)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, keyCol=None, valueCols=None, minCount=10, fallback=True, prefix="feature_"):
         super().__init__()
@@ -316,7 +316,7 @@ class GroupStats(Estimator, _Configured, DefaultParamsReadable, DefaultParamsWri
         return model
 
 
-class GroupStatsModel(_StatefulModel, _Configured):
+class GroupStatsModel(_StatefulModel, ConfiguredParams):
     keyCol = GroupStats.keyCol
     valueCols = GroupStats.valueCols
     minCount = GroupStats.minCount
@@ -342,17 +342,17 @@ class GroupStatsModel(_StatefulModel, _Configured):
         return apply_group_stats(df, self.state, self._get("prefix"))
 
 
-class RollingHistory(Estimator, _Configured, DefaultParamsReadable, DefaultParamsWritable):
+class RollingHistory(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learn the mean of ``valueCol`` over each fit row and the ``rows - 1``
     before it in time order; the model gives each row the latest such mean as
     of its own time (fit rows at the same second count). The name keeps the
     ``_days`` suffix although the frame counts rows."""
 
-    timeCol = _p("timeCol", "posting time (text or timestamp)", TypeConverters.toString)
-    idCol = _p("idCol", "unique id breaking time ties", TypeConverters.toString)
-    valueCol = _p("valueCol", "column to roll", TypeConverters.toString)
-    rows = _p("rows", "frame length in rows", TypeConverters.toInt)
-    prefix = _p("prefix", "output name prefix", TypeConverters.toString)
+    timeCol = declare_param("timeCol", "posting time (text or timestamp)", TypeConverters.toString)
+    idCol = declare_param("idCol", "unique id breaking time ties", TypeConverters.toString)
+    valueCol = declare_param("valueCol", "column to roll", TypeConverters.toString)
+    rows = declare_param("rows", "frame length in rows", TypeConverters.toInt)
+    prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, timeCol="created", idCol="listing_id", valueCol="price", rows=7, prefix="feature_"):
         super().__init__()
@@ -374,7 +374,7 @@ def _as_time(df: DataFrame, col: str):
     return F.col(col).cast("timestamp_ntz") if src.startswith("timestamp") else parse_timestamp(col)
 
 
-class RollingHistoryModel(_StatefulModel, _Configured):
+class RollingHistoryModel(_StatefulModel, ConfiguredParams):
     timeCol = RollingHistory.timeCol
     idCol = RollingHistory.idCol
     valueCol = RollingHistory.valueCol

@@ -21,7 +21,7 @@ from abode.functions import CLASSES
 from abode.plans.common import RECIPE_COLUMNS, fit_rows
 from abode.plans.model import BOOST, InterestBoost, TreeInputs
 from abode.plans.recipe import FEATURES, fit_recipe
-from abode.plans.stages import _Configured, _p
+from abode.plans.stages import ConfiguredParams, declare_param
 from abode.session import key_of, work_dir
 from abode.sources.files import save_table
 
@@ -30,13 +30,13 @@ GRID = {"max_depth": [5, 7], "n_trees": [300, 500], "learning_rate": [0.05, 0.1,
 FOLDS = 3
 
 
-class ListingModel(Estimator, _Configured):
+class ListingModel(Estimator, ConfiguredParams):
     """Recipe + tree inputs + per-class boosting as one estimator; the fitted
     model adds ``probability`` (vector of low, medium, high)."""
 
-    maxDepth = _p("maxDepth", "tree depth", TypeConverters.toInt)
-    maxIter = _p("maxIter", "boosting rounds", TypeConverters.toInt)
-    stepSize = _p("stepSize", "learning rate", TypeConverters.toFloat)
+    maxDepth = declare_param("maxDepth", "tree depth", TypeConverters.toInt)
+    maxIter = declare_param("maxIter", "boosting rounds", TypeConverters.toInt)
+    stepSize = declare_param("stepSize", "learning rate", TypeConverters.toFloat)
 
     def __init__(self, maxDepth=5, maxIter=500, stepSize=0.05):
         super().__init__()

@@ -1,7 +1,6 @@
 """Hand-checkable cases: a six-row fit table and a three-row probe table."""
 
 import math
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ import os
 import tempfile
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from abode.operators.fixes import apply_fixes
