@@ -44,7 +44,7 @@ def fit_group_stats(
     per-group partial sums so no row-level join is needed. ``fallback=False``
     leaves rare and unseen keys NULL.
     """
-    groups = _per_group(fit, key, value_cols).cache()
+    groups = _per_group(fit, key, value_cols)
     support = F.col(f"_cnt_{value_cols[0]}")
     is_common = F.col(key).isNotNull() & (support >= min_count)
     common = groups.where(is_common).select(

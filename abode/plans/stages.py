@@ -1,7 +1,8 @@
 """Spark ML pipeline stages for the listing feature recipe.
 
 Stateless steps are ``Transformer``s; steps that learn from a fit table are
-``Estimator``/``Model`` pairs whose fitted state stays a distributed DataFrame.
+``Estimator``/``Model`` pairs whose fitted state stays a distributed DataFrame,
+written once at fit time to the session's shared checkpoint folder.
 Every stage can be saved and loaded with ``pyspark.ml`` persistence, so a
 fitted ``PipelineModel`` scores new data in a later session without the
 training rows.
@@ -25,6 +26,7 @@ from abode.functions import (
 from abode.operators.groups import GroupStatsState, apply_group_stats, fit_group_stats
 from abode.operators.spatial import fit_points, neighbor_means_from_points, neighbor_stat_name
 from abode.operators.temporal import asof_lookup, rolling_rows_mean
+from abode.session import materialize
 
 
 def declare_param(name: str, doc: str, conv=TypeConverters.identity) -> Param:
@@ -253,7 +255,7 @@ class NeighborStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultP
         pts = fit_points(df, self._get("xCol"), self._get("yCol"), self._get("valueCols"))
         model = NeighborStatsModel()
         self._copyValues(model)
-        model.points = pts
+        model.points = materialize(pts, "neighbor-points")
         return model
 
 
@@ -312,6 +314,7 @@ class GroupStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultPara
                                 self._get("minCount"), self._get("fallback"))
         model = GroupStatsModel()
         self._copyValues(model)
+        state.common = materialize(state.common, "group-stats")
         model.state = state
         return model
 
@@ -365,7 +368,7 @@ class RollingHistory(Estimator, ConfiguredParams, DefaultParamsReadable, Default
         rolled = rolling_rows_mean(timed, "_t", i, v, self._get("rows"), "_roll")
         model = RollingHistoryModel()
         self._copyValues(model)
-        model.rolls = rolled.select(i, "_t", "_roll").where(F.col("_roll").isNotNull())
+        model.rolls = materialize(rolled.select(i, "_t", "_roll").where(F.col("_roll").isNotNull()), "rolls")
         return model
 
 
