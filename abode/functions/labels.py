@@ -6,16 +6,20 @@ from pyspark.sql import Column, functions as F
 CLASSES = ["low", "medium", "high"]
 
 
-def interest_code(col: str | Column = "interest_level") -> Column:
+def interest_code(col: str | Column = "interest_level", strict: bool = False) -> Column:
     """0, 1 or 2 for exactly ``low``, ``medium`` or ``high``; NULL for anything else.
 
     Matching is exact: other case, surrounding white space, empty text and NULL
-    get no code, so bad labels are never guessed.
+    get no code, so bad labels are never guessed. With ``strict`` an unknown
+    label fails the job instead, for inputs that must already be clean.
     """
     c = F.col(col) if isinstance(col, str) else col
     expr = F.when(c == F.lit(CLASSES[0]), F.lit(0))
     for code, name in enumerate(CLASSES[1:], start=1):
         expr = expr.when(c == F.lit(name), F.lit(code))
+    if strict:
+        expr = expr.otherwise(F.raise_error(F.concat(F.lit("unknown interest label: "),
+                                                     F.coalesce(c, F.lit("NULL")))))
     return expr.cast("int")
 
 

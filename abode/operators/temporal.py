@@ -18,10 +18,11 @@ from abode.operators.scan import running_scan
 BEFORE, DATA, AFTER = 0, 1, 2
 
 
-def ordered_series(df: DataFrame, ts: str, id_col: str, seq_col: str = "seq") -> DataFrame:
-    """Number rows 1, 2, 3, ... in ``(ts, id)`` order with no gaps."""
-    out = running_scan(df, [ts, id_col])
-    return out.withColumnRenamed("_seq", seq_col)
+def ordered_series(df: DataFrame, ts: str, id_col: str, seq_col: str = "seq", first: int | None = None) -> DataFrame:
+    """Number rows 1, 2, 3, ... in ``(ts, id)`` order with no gaps; ``first``
+    keeps only the first rows, as a preview."""
+    out = running_scan(df, [ts, id_col]).withColumnRenamed("_seq", seq_col)
+    return out.where(F.col(seq_col) <= first) if first is not None else out
 
 
 def forward_fill(df: DataFrame, ts: str, id_col: str, value: str, out: str) -> DataFrame:

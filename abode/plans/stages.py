@@ -162,35 +162,54 @@ class RatioFeature(Transformer, ConfiguredParams, DefaultParamsReadable, Default
         return df.withColumn(out, safe_divide(self._get("numeratorCol"), self._get("denominatorCol")))
 
 
-class ArrayLength(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Element count of each array column into ``{prefix}{col}_len`` (NULL for NULL)."""
+def _length(c: str, dtype: str):
+    return F.when(F.col(c).isNotNull(), F.size(c) if dtype.startswith("array") else F.length(c))
+
+
+# One-argument column functions a mapped feature can apply, by the name that
+# ends its output column.
+MAPPERS = {
+    "len": _length,
+    "lower": lambda c, t: F.lower(c),
+    "upper": lambda c, t: F.upper(c),
+    "abs": lambda c, t: F.abs(c),
+    "sqrt": lambda c, t: F.sqrt(c),
+    "log1p": lambda c, t: F.log1p(c),
+}
+
 
-    inputCols = declare_param("inputCols", "array columns", TypeConverters.toListString)
+class MappedFeature(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Apply a named one-argument function to each input column, into
+    ``{prefix}{col}_{function}``; ``len`` counts array elements or characters."""
+
+    inputCols = declare_param("inputCols", "columns to map", TypeConverters.toListString)
+    function = declare_param("function", "one of " + ", ".join(MAPPERS), TypeConverters.toString)
     prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
-    def __init__(self, inputCols=None, prefix: str = "feature_"):
+    def __init__(self, inputCols=None, function: str = "len", prefix: str = "feature_"):
         super().__init__()
-        self._setDefault(inputCols=[], prefix="feature_")
-        self._configure(inputCols=inputCols, prefix=prefix)
+        if function not in MAPPERS:
+            raise ValueError(f"unknown function {function!r}; expected one of {sorted(MAPPERS)}")
+        self._setDefault(inputCols=[], function="len", prefix="feature_")
+        self._configure(inputCols=inputCols, function=function, prefix=prefix)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        pre = self._get("prefix")
-        return df.withColumns({
-            f"{pre}{c}_len": F.when(F.col(c).isNotNull(), F.size(c)).cast("int")
-            for c in self._get("inputCols")
-        })
+        fn, pre, types = self._get("function"), self._get("prefix"), dict(df.dtypes)
+        return df.withColumns({f"{pre}{c}_{fn}": MAPPERS[fn](c, types[c]) for c in self._get("inputCols")})
 
 
 _DATE_PARTS = {
     "year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour,
-    "minute": F.minute, "second": F.second, "weekday": lambda c: F.weekday(c),
+    "minute": F.minute, "second": F.second, "weekday": F.weekday,
+    "microsecond": lambda c: (F.date_part(F.lit("SECOND"), c) * 1000000).cast("long") % 1000000,
 }
 
 
 class DateParts(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Parse ``inputCol`` as a posting time and add ``{prefix}time_{part}`` per
-    part (year, month, day, hour, minute, second, weekday). Unparsable text
-    gives NULL parts; an input that is already a timestamp is used as is."""
+    part (year, month, day, hour, minute, second, microsecond, weekday).
+    Unparsable text gives NULL parts; an input that is already a timestamp is
+    used as is."""
 
     inputCol = declare_param("inputCol", "text or timestamp column", TypeConverters.toString)
     parts = declare_param("parts", "attributes to extract", TypeConverters.toListString)

@@ -165,3 +165,59 @@ def test_log_loss_of_known_probabilities(spark):
     df = spark.createDataFrame([(0, 0.7, 0.2, 0.1), (1, 0.5, 0.3, 0.2), (2, 0.1, 0.3, 0.6)],
                                "interest_code int, low double, medium double, high double")
     assert approx(df.agg(F.avg(log_loss_column())).collect()[0][0], 0.690491)
+
+
+def test_strict_label_code_fails_on_unknown(spark):
+    from abode.functions import interest_code
+
+    ok = spark.createDataFrame([("low",), ("high",)], "interest_level string")
+    assert [r[0] for r in ok.select(interest_code("interest_level", strict=True)).collect()] == [0, 2]
+    bad = spark.createDataFrame([("Low",)], "interest_level string")
+    with pytest.raises(Exception):
+        bad.select(interest_code("interest_level", strict=True)).collect()
+
+
+def test_document_column_subset(spark):
+    from abode.schema import LISTING_JSON_SCHEMA
+    from abode.sources.column_json import document_rows
+
+    # Made-up document for the test.
+    body = '{"price": {"1": 5, "2": 7}, "listing_id": {"2": 20, "1": 10}, "created": {"1": "x"}}'
+    docs = spark.createDataFrame([(1, "f.json", None, body)], LISTING_JSON_SCHEMA)
+    out = document_rows(docs, columns=["price"])
+    assert out.columns == ["file_name", "row_key", "listing_id", "price"]
+    assert sorted((r.row_key, r.listing_id, r.price) for r in out.collect()) == [("1", 10, 5), ("2", 20, 7)]
+
+
+def test_mapped_feature_and_date_parts(spark):
+    from abode.plans.stages import DateParts, MappedFeature
+
+    df = spark.createDataFrame([(["a", None, "a"], "ab", "2024-4-3 7:05:09"), (None, None, "bad")],
+                               "tags array<string>, word string, created string")
+    out = MappedFeature(["tags", "word"], "len").transform(df)
+    out = DateParts("created", ["month", "day", "second", "microsecond"]).transform(out)
+    rows = out.select("feature_tags_len", "feature_word_len", "feature_time_month", "feature_time_day",
+                      "feature_time_second", "feature_time_microsecond").collect()
+    assert [tuple(r) for r in rows] == [(3, 2, 4, 3, 9, 0), (None, None, None, None, None, None)]
+
+
+def test_group_means_over_numeric_and_boolean(spark):
+    from abode.operators.profile import group_means
+
+    df = spark.createDataFrame([("a", 1, True, "x"), ("a", 3, None, "y"), ("b", None, False, "z")],
+                               "k string, n long, f boolean, s string")
+    got = {r.k: (r.rows, r.mean_n, r.mean_f) for r in group_means(df, "k").collect()}
+    assert got == {"a": (2, 2.0, 1.0), "b": (1, None, 0.0)}
+
+
+def test_ordered_preview_and_tagged_union(spark):
+    from abode.operators.setops import tagged_union
+    from abode.operators.temporal import ordered_series
+
+    df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "id long, t long")
+    assert sorted(r.id for r in ordered_series(df, "t", "id", first=3).collect()) == [7, 8, 9]
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id long, label string")
+    b = spark.createDataFrame([(2, 5.0)], "id long, extra double")
+    out = tagged_union(a, b)
+    assert out.columns == ["id", "label", "extra", "is_fit"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", None, True), (1, "x", None, True), (2, None, 5.0, False)]
