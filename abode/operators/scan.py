@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from abode.session import materialize, shuffle_partitions
+from abode.session import materialize, partitions_for
 
 
 def _scan_batches(sum_cols, count_cols, last_cols):
@@ -74,7 +74,7 @@ def running_scan(
     the per-partition totals and the final rows are read from the same data.
     """
     spark = df.sparkSession
-    parts = partitions or shuffle_partitions(spark)
+    parts = partitions or partitions_for(df)
     sums, counts, lasts = list(sums), list(counts), list(lasts)
     base = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     base = base.withColumn("_pid", F.spark_partition_id())

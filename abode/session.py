@@ -48,10 +48,34 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range partitioning."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+
+
+def partitions_for(df) -> int:
+    """How many partitions to cut ``df`` into for a shuffle whose partitions
+    Spark cannot split later (such as range partitioning).
+
+    Catalyst's size estimate of the plan divided by the session's advisory
+    partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), and
+    never fewer than the shuffle partition count, so each partition stays a
+    bounded size however large the input grows.
+    """
+    spark = df.sparkSession
+    target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: fall back to the floor
+        size = 0
+    return max(shuffle_partitions(spark), -(-size // max(target, 1)))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file:"):
