@@ -58,6 +58,11 @@ def _bytes(text: str) -> int:
     return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
 
 
+# Upper bound on partitions of one shuffle (the count must fit a Java int, and
+# millions of tasks per stage stop paying off).
+MAX_PARTITIONS = 1_000_000
+
+
 def partitions_for(df) -> int:
     """How many partitions to cut ``df`` into for a shuffle whose partitions
     Spark cannot split later (such as range partitioning).
@@ -69,11 +74,15 @@ def partitions_for(df) -> int:
     """
     spark = df.sparkSession
     target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    floor = shuffle_partitions(spark)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available: fall back to the floor
-        size = 0
-    return max(shuffle_partitions(spark), -(-size // max(target, 1)))
+        return floor
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str((1 << 63) - 1)))
+    if size >= unknown:
+        return floor
+    return int(min(max(floor, -(-size // max(target, 1))), MAX_PARTITIONS))
 
 
 def local_path(path: str) -> str:
