@@ -56,7 +56,7 @@ class _StateWriter(MLWriter):
         extra = {"frames": sorted(frames), "state": self.instance._state_values()}
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession, extraMetadata=extra)
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            df.write.parquet(f"{path}/{name}")
 
 
 class _StateReader(MLReader):

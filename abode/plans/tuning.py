@@ -22,7 +22,7 @@ from abode.plans.common import RECIPE_COLUMNS, fit_rows
 from abode.plans.model import BOOST, InterestBoost, TreeInputs
 from abode.plans.recipe import FEATURES, fit_recipe
 from abode.plans.stages import ConfiguredParams, declare_param
-from abode.session import key_of, work_dir
+from abode.session import finish_run, key_of, new_run, work_dir
 from abode.sources.files import save_table
 
 # The settings searched: depth, number of trees and learning rate.
@@ -99,7 +99,9 @@ def tune_interest_model(spark: SparkSession, root: str, grid: dict | None = None
     """Cross-validated log loss of each setting on the labelled training split;
     the chosen setting is also written beside the model."""
     result = cross_validate(fit_rows(spark, root, RECIPE_COLUMNS), grid)
-    save_table(result, work_dir(spark, "tuning", key_of(root)))
+    run = new_run(spark, work_dir(spark, "tuning", key_of(root)))
+    save_table(result, f"{run}/settings")
+    finish_run(spark, run)
     return result
 
 

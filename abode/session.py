@@ -116,3 +116,44 @@ def materialize(df, label: str):
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def new_run(spark: SparkSession, home: str) -> str:
+    """A fresh folder under ``home`` for one run's outputs.
+
+    Runs never write over earlier ones: a rerun gets a new folder, which
+    becomes current once ``finish_run`` marks it complete. Names sort by time.
+    """
+    import datetime
+
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{home.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run folder complete."""
+    fs, _ = _fs(spark, run)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run}/_COMPLETE")
+    fs.create(marker, False).close()
+
+
+def latest_run(spark: SparkSession, home: str) -> str | None:
+    """The newest complete run folder under ``home``, or None."""
+    for name in reversed(list_folders(spark, home)):
+        if name.startswith("run-") and path_exists(spark, f"{home.rstrip('/')}/{name}/_COMPLETE"):
+            return f"{home.rstrip('/')}/{name}"
+    return None

@@ -22,8 +22,9 @@ CSV_WRITE = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
 CSV_READ = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
-def save_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet (types, arrays and NULLs are kept)."""
+def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as Parquet (types, arrays and NULLs are kept). By default an
+    existing path is an error, never replaced."""
     df.write.mode(mode).parquet(path)
 
 
@@ -41,7 +42,7 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
     ])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV folder with a header row; arrays become JSON text."""
     arrays_as_json(df).write.mode(mode).options(**CSV_WRITE).csv(path)
 

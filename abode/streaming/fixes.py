@@ -3,8 +3,9 @@
 The merge state holds, per listing and fixable column, the latest correction
 so far as a (fixed_at, fix_id, value) struct, and the number of distinct
 corrections. Each micro-batch folds its corrections into the previous state
-version and writes the next version; a late correction loses to a newer one
-already in the state because the fold keeps the larger (fixed_at, fix_id).
+version and writes the next version (as a new attempt folder, so a replayed
+batch never doubles a count); a late correction loses to a newer one already
+in the state because the fold keeps the larger (fixed_at, fix_id).
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.operators.dedupe import distinct_by_key
 from abode.schema import FIXABLE_COLUMNS, LISTING_FIXES_SCHEMA
-from abode.session import key_of, work_dir
+from abode.session import finish_run, key_of, new_run, work_dir
 from abode.sources.tables import read_table
-from abode.streaming.common import file_cap, run_available
+from abode.streaming.common import batch_outputs, file_cap, run_available, write_batch
 
 
 def _batch_state(fixes: DataFrame) -> DataFrame:
@@ -33,18 +34,9 @@ def _fold(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy("listing_id").agg(*aggs, F.sum("fixes_applied").alias("fixes_applied"))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """State version (batch id) -> folder of its complete attempt."""
+    return batch_outputs(spark, path)
 
 
 def merge_stream(
@@ -60,11 +52,12 @@ def merge_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, f"{out}/state") if v < batch_id]
+        versions = _versions(spark, f"{out}/state")
+        earlier = [v for v in versions if v < batch_id]
         new = _batch_state(batch)
         if earlier:
-            new = _fold(spark.read.parquet(f"{out}/state/v={earlier[-1]}"), new)
-        new.write.mode("overwrite").parquet(f"{out}/state/v={batch_id}")
+            new = _fold(spark.read.parquet(versions[max(earlier)]), new)
+        write_batch(new, f"{out}/state", batch_id)
 
     run_available(fixes.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
@@ -76,7 +69,7 @@ def corrected_listings(spark: SparkSession, listings: DataFrame, out: str) -> Da
     cols = [F.col(c) for c in base.columns]
     if not versions:
         return base.select(*cols, F.lit(0).cast("bigint").alias("fixes_applied"))
-    state = spark.read.parquet(f"{out}/state/v={versions[-1]}")
+    state = spark.read.parquet(versions[max(versions)])
     joined = base.join(state.select("listing_id", *[F.col(c).getField("v").alias(f"_fix_{c}") for c in FIXABLE_COLUMNS],
                                     "fixes_applied"), "listing_id", "left")
     merged = [F.coalesce(F.col(f"_fix_{c}"), F.col(c)).alias(c) if c in FIXABLE_COLUMNS else F.col(c)
@@ -89,5 +82,7 @@ def stream_listing_fixes(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_dir(spark, "fixes-stream", key_of(root))
     merge_stream(spark, root, out, pattern="listing_fixes.parquet")
     corrected = corrected_listings(spark, read_table(spark, root, "listings"), out)
-    corrected.write.mode("overwrite").parquet(f"{out}/listings")
-    return spark.read.parquet(f"{out}/listings")
+    run = new_run(spark, f"{out}/corrected")
+    corrected.write.parquet(f"{run}/listings")
+    finish_run(spark, run)
+    return spark.read.parquet(f"{run}/listings")

@@ -11,10 +11,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from abode.operators.fixes import apply_fixes
-from abode.schema import LISTING_FIXES_SCHEMA, LISTING_JSON_SCHEMA, LISTINGS_SCHEMA
+from abode.schema import INGESTED_SCHEMA, LISTING_FIXES_SCHEMA, LISTING_JSON_SCHEMA, LISTINGS_SCHEMA
 from abode.sources.column_json import NO_ID, NOT_COLUMNS, NOT_JSON, document_rows, quarantined_documents
 from abode.sources.files import csv_schema, load_table, read_csv, save_table, write_csv
 from abode.streaming.fixes import corrected_listings, merge_stream
+from abode.streaming.common import read_batches
 from abode.streaming.listing_json import ingest_stream
 from abode.verify import compare
 
@@ -136,5 +137,5 @@ def test_json_stream_ignores_redelivery_after_restart(spark):
     os.replace(next(f"{src}/second/{f}" for f in os.listdir(f"{src}/second") if f.endswith(".parquet")),
                f"{src}/d2.parquet")
     ingest_stream(spark, src, out)
-    rows = spark.read.parquet(f"{out}/listings").select("file_name", "row_key").collect()
+    rows = read_batches(spark, f"{out}/listings", INGESTED_SCHEMA).select("file_name", "row_key").collect()
     assert sorted((r.file_name, r.row_key) for r in rows) == [("a.json", "10"), ("a.json", "4"), ("e.json", "7")]
