@@ -139,3 +139,16 @@ def test_json_stream_ignores_redelivery_after_restart(spark):
     ingest_stream(spark, src, out)
     rows = read_batches(spark, f"{out}/listings", INGESTED_SCHEMA).select("file_name", "row_key").collect()
     assert sorted((r.file_name, r.row_key) for r in rows) == [("a.json", "10"), ("a.json", "4"), ("e.json", "7")]
+
+
+def test_streams_equal_batch_jobs_on_odd_tables(spark, odd_root):
+    from abode.plans.tables import apply_listing_fixes, ingest_listing_json
+    from abode.streaming.fixes import stream_listing_fixes
+    from abode.streaming.listing_json import stream_listing_json
+
+    a = stream_listing_json(spark, odd_root, scratch())
+    b = ingest_listing_json(spark, odd_root, scratch())
+    assert not compare(a.toPandas(), b.toPandas())
+    c = stream_listing_fixes(spark, odd_root, scratch())
+    d = apply_listing_fixes(spark, odd_root, scratch())
+    assert not compare(c.toPandas(), d.toPandas())
