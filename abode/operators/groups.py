@@ -34,7 +34,7 @@ def _per_group(fit: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
 
 def fit_group_stats(
     fit: DataFrame, key: str, value_cols: list[str], min_count: int = 10,
-    fallback: bool = True,
+    fallback: bool = True, store=None,
 ) -> GroupStatsState:
     """Learn per-group means of ``value_cols`` from ``fit``.
 
@@ -42,9 +42,14 @@ def fit_group_stats(
     is inclusive. A NULL key never forms a group but its rows join the rare
     pool. The fallback is the mean over the pooled rare *rows*, computed from
     per-group partial sums so no row-level join is needed. ``fallback=False``
-    leaves rare and unseen keys NULL.
+    leaves rare and unseen keys NULL. ``store``, if given, persists the
+    per-group partial sums (e.g. ``abode.session.materialize``) so the common
+    groups and the fallback are both read from them instead of aggregating the
+    fit rows twice.
     """
     groups = _per_group(fit, key, value_cols)
+    if store is not None:
+        groups = store(groups, "group-sums")
     support = F.col(f"_cnt_{value_cols[0]}")
     is_common = F.col(key).isNotNull() & (support >= min_count)
     common = groups.where(is_common).select(

@@ -330,10 +330,9 @@ class GroupStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultPara
 
     def _fit(self, df: DataFrame) -> "GroupStatsModel":
         state = fit_group_stats(df, self._get("keyCol"), self._get("valueCols"),
-                                self._get("minCount"), self._get("fallback"))
+                                self._get("minCount"), self._get("fallback"), store=materialize)
         model = GroupStatsModel()
         self._copyValues(model)
-        state.common = materialize(state.common, "group-stats")
         model.state = state
         return model
 
