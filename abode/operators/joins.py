@@ -50,7 +50,7 @@ def lookup_join(
     weights = weights.where(~_null_key(keys))
     total = weights.agg(F.sum("_w")).scalar()
     hot = weights.where(F.col("_w") * F.lit(limit) > total).select(*keys, F.lit(True).alias("_hot"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(n_salts))
+    spread = F.pmod(F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns]), F.lit(n_salts))
     salted_rows = (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", F.when(F.col("_hot") | _null_key(keys), spread).otherwise(F.lit(0)).cast("int"))

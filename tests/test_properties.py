@@ -115,3 +115,10 @@ def test_approx_quartiles_within_rank_error(spark, request, which):
         at_most = sum(p <= r.price for p in prices)
         assert r.price in prices
         assert below <= (r.q + 0.001) * n and at_most >= (r.q - 0.001) * n, r
+
+
+def test_lookup_join_with_dotted_column_names(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "`k` string, `v.x` long")
+    lookup = spark.createDataFrame([("a", 10.0)], "k string, stat double")
+    got = sorted((r[0], r[1], r[2]) for r in lookup_join(rows, lookup, ["k"], "left", max_hot_keys=2).collect())
+    assert got == [("a", 1, 10.0), ("a", 2, 10.0), ("b", 3, None)]
