@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from abode.functions import AMENITY_PATTERNS, CLASSES, interest_code, keyword_flag
 from abode.operators.profile import describe, histogram, rows_at_max, tag_counts, top_k
 from abode.plans.common import distinct_listings, distinct_new_listings, labelled
+from abode.session import materialize
 
 NUMERIC = ["price", "bedrooms", "bathrooms", "latitude", "longitude"]
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -18,7 +19,11 @@ def _classes(spark: SparkSession) -> DataFrame:
 
 def class_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct listings in each class (other labels count in the total)."""
-    d = distinct_listings(spark, root, ["interest_level"])
+    return class_frequency_of(distinct_listings(spark, root, ["interest_level"]))
+
+
+def class_frequency_of(d: DataFrame) -> DataFrame:
+    """``class_frequency`` over distinct listings ``d``."""
     agg = d.agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count(F.when(F.col("interest_level") == c, 1)).alias(c) for c in CLASSES],
@@ -56,7 +61,11 @@ def price_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def class_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each numeric column per class present."""
-    lab = labelled(spark, root, ["bathrooms", "bedrooms", "price", "latitude", "longitude"])
+    return class_means_of(labelled(spark, root, ["bathrooms", "bedrooms", "price", "latitude", "longitude"]))
+
+
+def class_means_of(lab: DataFrame) -> DataFrame:
+    """``class_means`` over labelled distinct listings ``lab``."""
     return lab.groupBy("interest_level").agg(
         F.count(F.lit(1)).alias("listings"),
         *[F.avg(c).alias(f"mean_{c}") for c in ["bathrooms", "bedrooms", "price", "latitude", "longitude"]],
@@ -115,14 +124,19 @@ def listing_profile_report(spark: SparkSession, root: str) -> DataFrame:
             for s in stats
         ])).alias("r")).select("r.*")
 
+    # One pass over the source: the distinct listings, projected to what the
+    # sections read, are stored once and every section reads that copy.
+    d = materialize(distinct_listings(spark, root, ["interest_level", "features", *NUMERIC]), "profile-input")
+    lab = d.withColumn("interest_code", interest_code("interest_level")).where(F.col("interest_code").isNotNull())
+    tags = tag_counts(d)
     parts = [
-        long(class_frequency(spark, root), "class_frequency", "interest_level", ["listings", "share"]),
-        long(describe_numeric(spark, root), "describe_numeric", "column_name",
+        long(class_frequency_of(d), "class_frequency", "interest_level", ["listings", "share"]),
+        long(describe(d, NUMERIC), "describe_numeric", "column_name",
              ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        long(price_histogram(spark, root), "price_histogram", "bin", ["lower", "upper", "listings"]),
-        long(top_tags(spark, root), "top_tags", "tag", ["rank", "occurrences"]),
-        long(tag_search(spark, root), "tag_search", "tag", ["occurrences"]),
-        long(class_means(spark, root), "class_means", "interest_level",
+        long(histogram(d, "price", 0.0, 10000.0, 10), "price_histogram", "bin", ["lower", "upper", "listings"]),
+        long(top_k(tags, 30), "top_tags", "tag", ["rank", "occurrences"]),
+        long(tags.where(F.col("tag").rlike("doorman")), "tag_search", "tag", ["occurrences"]),
+        long(class_means_of(lab), "class_means", "interest_level",
              ["listings", "mean_bathrooms", "mean_bedrooms", "mean_price", "mean_latitude", "mean_longitude"]),
     ]
     out = parts[0]

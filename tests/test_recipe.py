@@ -38,3 +38,17 @@ def test_recipe_columns_match_standalone_jobs(spark, small_root):
         for lid, got in mine.items():
             start = [c for _, cc in checks for c in cc].index(cs[0])
             assert all(same(g, w) for g, w in zip(got[start:start + len(cs)], theirs[lid])), (cs, lid)
+
+
+def test_profile_report_sections_match_their_jobs(spark, small_root):
+    from abode.plans import profiling
+
+    report = {(r.section, r.item, r.stat): r.value for r in profiling.listing_profile_report(spark, small_root).collect()}
+    for r in profiling.class_frequency(spark, small_root).collect():
+        assert same(report[("class_frequency", r.interest_level, "share")], r.share)
+    for r in profiling.describe_numeric(spark, small_root).collect():
+        assert same(report[("describe_numeric", r.column_name, "p50")], r.p50)
+    for r in profiling.top_tags(spark, small_root).collect():
+        assert report[("top_tags", r.tag, "rank")] == r.rank
+    for r in profiling.class_means(spark, small_root).collect():
+        assert same(report[("class_means", r.interest_level, "mean_price")], r.mean_price)
