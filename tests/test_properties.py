@@ -135,3 +135,23 @@ def test_scans_handle_empty_inputs(spark):
     assert [(r.id, r.m, r.n) for r in got] == [(1, None, 0)]
     got = asof_lookup(probe, empty, "t", "id", ["v"]).collect()
     assert [(r.id, r.v) for r in got] == [(1, None)]
+
+
+def test_building_median_within_rank_error(spark, odd_root):
+    from collections import defaultdict
+
+    from abode.plans.common import fit_rows
+    from abode.plans.groups import building_room_price
+
+    rows = fit_rows(spark, odd_root, ["building_id", "price", "bedrooms"]).collect()
+    per = defaultdict(list)
+    for r in rows:
+        if r.price is not None and r.bedrooms is not None and r.bedrooms > 0:
+            per[r.building_id].append(r.price / r.bedrooms)
+    got = {r.building_id: r for r in building_room_price(spark, odd_root).collect()}
+    assert set(got) == set(per)
+    for key, vals in per.items():
+        g, n = got[key], len(vals)
+        assert g.listings == n and math.isclose(g.mean_price_per_bedroom, sum(vals) / n, rel_tol=1e-9)
+        m = g.median_price_per_bedroom
+        assert sum(v < m for v in vals) <= 0.501 * n and sum(v <= m for v in vals) >= 0.499 * n
