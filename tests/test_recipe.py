@@ -52,3 +52,37 @@ def test_profile_report_sections_match_their_jobs(spark, small_root):
         assert report[("top_tags", r.tag, "rank")] == r.rank
     for r in profiling.class_means(spark, small_root).collect():
         assert same(report[("class_means", r.interest_level, "mean_price")], r.mean_price)
+
+
+def test_extended_recipe_survives_save_and_load(spark, small_root):
+    import tempfile
+
+    from pyspark.ml import PipelineModel
+
+    from abode.plans.common import RECIPE_COLUMNS, fit_rows, labelled
+    from abode.plans.recipe import EXTRA_FEATURES, FEATURES, fit_recipe
+    from abode.verify import compare
+
+    model = fit_recipe(fit_rows(spark, small_root, RECIPE_COLUMNS), with_features_len=True, with_history=True)
+    path = tempfile.mkdtemp(prefix="abode-recipe-") + "/m"
+    model.write().save(path)
+    fresh = PipelineModel.load(path)
+    rows = labelled(spark, small_root, RECIPE_COLUMNS)
+    cols = ["listing_id", *FEATURES, *EXTRA_FEATURES]
+    a = model.transform(rows).select(*cols).toPandas()
+    b = fresh.transform(rows).select(*cols).toPandas()
+    assert len(a) == rows.count() and not compare(a, b)
+
+
+def test_feature_table_is_independent_of_partitioning(spark, small_root):
+    from abode.verify import compare
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = recipe.build_feature_table(spark, small_root).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = recipe.build_feature_table(spark, small_root).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a.listing_id.is_unique and not compare(a, b)
