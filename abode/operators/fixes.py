@@ -27,7 +27,7 @@ def apply_fixes(listings: DataFrame, fixes: DataFrame, columns: list[str] = FIXA
     """Distinct listings with corrections applied, in the listings' column order,
     then ``fixes_applied``. Corrections of unknown listings add no rows; an
     empty array is a value."""
-    base = distinct_by_key(listings)
+    base = distinct_by_key(listings, by_key=True)
     return merge_latest(base, latest_fixes(fixes, columns), columns)
 
 

@@ -64,7 +64,7 @@ def merge_stream(
 
 def corrected_listings(spark: SparkSession, listings: DataFrame, out: str) -> DataFrame:
     """Distinct listings with the latest merged state applied."""
-    base = distinct_by_key(listings)
+    base = distinct_by_key(listings, by_key=True)
     versions = _versions(spark, f"{out}/state")
     cols = [F.col(c) for c in base.columns]
     if not versions:
