@@ -229,8 +229,10 @@ class DateParts(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultPar
 
 
 class KeepFeatures(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Keep the pass-through columns, then every column whose name starts with
-    exactly ``prefix`` (case-sensitive), in table order."""
+    """Keep the pass-through columns that are present, then every column whose
+    name starts with exactly ``prefix`` (case-sensitive), in table order. A
+    fitted pipeline can so carry labels through on labelled rows and still
+    score unlabelled ones."""
 
     prefix = declare_param("prefix", "name prefix of kept columns", TypeConverters.toString)
     passthrough = declare_param("passthrough", "columns always kept, first", TypeConverters.toListString)
@@ -241,7 +243,7 @@ class KeepFeatures(Transformer, ConfiguredParams, DefaultParamsReadable, Default
         self._configure(prefix=prefix, passthrough=passthrough)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        keep = list(self._get("passthrough"))
+        keep = [c for c in self._get("passthrough") if c in df.columns]
         pat = re.compile("^" + re.escape(self._get("prefix")))
         keep += [c for c in df.columns if pat.match(c) and c not in keep]
         return df.select(*[F.col(f"`{c}`") for c in keep])

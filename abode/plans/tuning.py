@@ -44,8 +44,8 @@ class ListingModel(Estimator, ConfiguredParams):
         self._configure(maxDepth=maxDepth, maxIter=maxIter, stepSize=stepSize)
 
     def _fit(self, df: DataFrame) -> "ListingModelFit":
-        recipe_model = fit_recipe(df)
-        feats = df.select("listing_id", "interest_code").join(recipe_model.transform(df), "listing_id")
+        recipe_model = fit_recipe(df, passthrough=("listing_id", "interest_code"))
+        feats = recipe_model.transform(df)
         inputs = TreeInputs(FEATURES).fit(feats)
         boost = InterestBoost(maxDepth=self._get("maxDepth"), maxIter=self._get("maxIter"),
                               stepSize=self._get("stepSize"),
