@@ -24,13 +24,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, so that
     later steps neither recompute it nor depend on the executors that made it."""
+    with setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+        return session.materialize(df, label)
+
+
+@contextlib.contextmanager
+def stored_for(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``store``, for a large table that is only needed inside the block.
+    The folder made here is deleted at its end."""
     spark = df.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    path = session.scratch_path(spark, label)
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        df.write.parquet(path)
     try:
-        return session.materialize(df, label)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:

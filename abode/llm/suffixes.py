@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from abode.llm.common import keyed, read_table, slices, store, with_text
+from abode.llm.common import keyed, read_table, slices, store, stored_for, with_text
 
 LENGTH = 200
 SEED_BYTES = 32
@@ -250,9 +250,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` must lie between 33 and 287.
     """
     shape = "row_id long, row_text long, lo long, n int, seed long, run long"
-    runs = store(keyed(docs, F.col("text").cast("string").alias("text")).mapInArrow(_runs(length), shape), "anchored-runs")
-    seeds = store(runs.groupBy("seed").agg(F.count("*").alias("seen")).where("seen > 1"), "repeated-seeds")
-    runs = store(runs.join(seeds, "seed"), "repeated-runs")
+    with stored_for(keyed(docs, F.col("text").cast("string").alias("text")).mapInArrow(_runs(length), shape), "anchored-runs") as found:
+        seeds = store(found.groupBy("seed").agg(F.count("*").alias("seen")).where("seen > 1"), "repeated-seeds")
+        runs = store(found.join(seeds, "seed"), "repeated-runs")
     place = F.struct("row_id", "row_text", "lo", "n")
     distinct = runs.groupBy("seed", "run").agg(
         F.count("*").alias("copies"), F.min(place).alias("at"), F.ceil(F.first("seen") / SPLIT_AT).alias("parts")
