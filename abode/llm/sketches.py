@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 SHINGLE_WORDS = 5
 SHARE = 0.25
@@ -74,21 +74,20 @@ def merged(one: str, other: str) -> str:
     return base64.b64encode(np.append(np.bitwise_xor.reduce(both, initial=np.uint64(0)), both).astype("<u8").tobytes()).decode()
 
 
-def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, columns: dict[str, str], alike: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with the fingerprints of text columns; ``columns`` maps each to
-    the name of its fingerprint. A null text is like an empty one, and the text
-    columns themselves are dropped."""
-    rest = [c for c in docs.columns if c not in columns]
-    shape = docs.select(*rest, *[F.lit("").alias(c) for c in columns.values()]).schema
+    the name of its fingerprint. ``alike`` names further columns for the
+    ``resemblance`` of two of these fingerprints. A null text is like an empty
+    one. The text columns themselves are dropped."""
+    rest, alike = [c for c in docs.columns if c not in columns], alike or {}
+    shape = docs.select(*rest, *[F.lit("").alias(c) for c in columns.values()], *[F.lit(0.0).alias(c) for c in alike]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            made = [pa.array([fingerprint(t.as_py()) for t in b[c]], pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([*(b[c] for c in rest), *made], names=[*rest, *columns.values()])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                b = batch.slice(at, 1000)
+                made = {name: [fingerprint(t.as_py()) for t in b[c]] for c, name in columns.items()}
+                near = [pa.array(map(resemblance, made[x], made[y]), pa.float64()) for x, y in alike.values()]
+                yield pa.RecordBatch.from_arrays([*(b[c] for c in rest), *(pa.array(m, pa.string()) for m in made.values()), *near], names=shape.names)
 
     return docs.mapInArrow(run, shape)
-
-
-def likeness(one: str, other: str) -> Column:
-    """``resemblance`` of two fingerprint columns."""
-    return F.pandas_udf(lambda a, b: a.combine(b, resemblance), "double")(one, other)
