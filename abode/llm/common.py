@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from abode import session
 
@@ -62,6 +62,11 @@ def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
     return new.select(*[(made[c] if c in made else F.col("row")[c]).alias(c) for c in columns])
 
 
+def row_shape(docs: DataFrame, fields: str) -> T.StructType:
+    """The schema of ``row``, a struct of all columns of ``docs``, and more ``fields``."""
+    return T.StructType([T.StructField("row", docs.schema), *T.StructType.fromDDL(fields).fields])
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from abode.llm import recurrent
-from abode.llm.common import held_out, read_table, slices
+from abode.llm.common import held_out, read_table, row_shape, slices
 
 UNKNOWN = "und"
 STATE = 12
@@ -135,8 +135,6 @@ def languages_of(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if the model knows no language. Ties go to the first language
     by name. Any length is read whole.
     """
-    shape = docs.select(F.struct("*").alias("row"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 1 << 20):
             texts = [t if t and model.languages and _LETTER.search(t) else "" for t in b["text"].to_pylist()]
@@ -144,7 +142,7 @@ def languages_of(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names = [model.languages[k] if t else UNKNOWN for t, k in zip(texts, found.argmax(axis=1))]
             yield pa.RecordBatch.from_arrays([b["row"], pa.array(names, pa.string()), pa.array(np.clip(found.max(axis=1), 0, 1))], ["row", "lang_pred", "score"])
 
-    return docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")).mapInArrow(run, shape)
+    return docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")).mapInArrow(run, row_shape(docs, "lang_pred string, score double"))
 
 
 def fit(docs: DataFrame) -> LanguageModel:

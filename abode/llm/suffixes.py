@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from abode.llm.common import keyed, read_table, slices, store, stored_for, with_text
+from abode.llm.common import keyed, read_table, row_shape, slices, store, stored_for, with_text
 
 LENGTH = 200
 SEED_BYTES = 32
@@ -324,5 +324,4 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     spans = store(repeated_spans(docs), "spans")
     rows = keyed(docs, F.struct("*").alias("row")).join(spans, ["row_id", "row_text"], "left").select("row", "spans")
-    shape = rows.select("row", F.lit("").alias("new")).schema
-    return with_text(rows.mapInArrow(cut, shape), docs.columns, F.col("new"))
+    return with_text(rows.mapInArrow(cut, row_shape(docs, "new string")), docs.columns, F.col("new"))
