@@ -3,8 +3,8 @@
 from pyspark.sql import Column, functions as F
 
 # Accepted layout: four-digit year, then month, day, hour, minute and second of
-# one or two digits, separated by '-', '-', ' ', ':', ':' with nothing around.
-CREATED_LAYOUT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# one or two digits, separated by '-', '-', ' ', ':', ':' with nothing around, not even a line break.
+CREATED_LAYOUT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -49,9 +49,9 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
         distinct_new_listings(spark, root, ["price"]).select("price")
     )
     est = prices.agg(F.percentile_approx("price", QUANTILES, 10000).alias("_p"))
-    return est.select(F.explode(F.arrays_zip(
-        F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("_p").alias("price")
-    )).alias("z")).select(F.col("z.q").alias("q"), F.col("z.price").cast("bigint").alias("price"))
+    # The list of shares is exploded, so its rows are there even without a price.
+    shares = est.select("_p", F.posexplode(F.array(*map(F.lit, QUANTILES))).alias("i", "q"))
+    return shares.select("q", F.get("_p", F.col("i")).cast("bigint").alias("price"))
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from abode.operators.dedupe import distinct_by_key
 from abode.schema import FIXABLE_COLUMNS, LISTING_FIXES_SCHEMA
 from abode.session import finish_run, key_of, new_run, work_dir
 from abode.sources.tables import read_table
-from abode.streaming.common import batch_outputs, file_cap, run_available, write_batch
+from abode.streaming.common import batch_outputs, file_cap, once, run_available, table_files, write_batch
 
 
 def _batch_state(fixes: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_stream(
             new = _fold(spark.read.parquet(versions[max(earlier)]), new)
         write_batch(new, f"{out}/state", batch_id)
 
-    run_available(fixes.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+    run_available(fixes.writeStream.foreachBatch(once(handle)), f"{out}/_checkpoint")
 
 
 def corrected_listings(spark: SparkSession, listings: DataFrame, out: str) -> DataFrame:
@@ -80,7 +80,8 @@ def corrected_listings(spark: SparkSession, listings: DataFrame, out: str) -> Da
 def stream_listing_fixes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the corrections stream, then write and return the corrected listings."""
     out = out or work_dir(spark, "fixes-stream", key_of(root))
-    merge_stream(spark, root, out, pattern="listing_fixes.parquet")
+    source, pattern = table_files(spark, root, "listing_fixes")
+    merge_stream(spark, source, out, pattern=pattern)
     corrected = corrected_listings(spark, read_table(spark, root, "listings"), out)
     run = new_run(spark, f"{out}/corrected")
     corrected.write.parquet(f"{run}/listings")

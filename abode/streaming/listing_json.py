@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from abode.schema import INGESTED_SCHEMA, LISTING_JSON_SCHEMA
 from abode.session import key_of, work_dir
 from abode.sources.column_json import document_rows, quarantined_documents
-from abode.streaming.common import file_cap, read_batches, run_available, write_batch
+from abode.streaming.common import file_cap, once, read_batches, run_available, table_files, write_batch
 
 
 def ingest_stream(
@@ -29,11 +29,12 @@ def ingest_stream(
         write_batch(quarantined_documents(batch), f"{out}/quarantine", batch_id)
         write_batch(document_rows(batch, drop_redeliveries=False), f"{out}/listings", batch_id)
 
-    run_available(docs.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+    run_available(docs.writeStream.foreachBatch(once(handle)), f"{out}/_checkpoint")
 
 
 def stream_listing_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the ingest stream over the delivered documents and return the rows."""
     out = out or work_dir(spark, "json-stream", key_of(root))
-    ingest_stream(spark, root, out, pattern="listing_json.parquet")
+    source, pattern = table_files(spark, root, "listing_json")
+    ingest_stream(spark, source, out, pattern=pattern)
     return read_batches(spark, f"{out}/listings", INGESTED_SCHEMA)

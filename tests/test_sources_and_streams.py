@@ -152,3 +152,35 @@ def test_streams_equal_batch_jobs_on_odd_tables(spark, odd_root):
     c = stream_listing_fixes(spark, odd_root, scratch())
     d = apply_listing_fixes(spark, odd_root, scratch())
     assert not compare(c.toPandas(), d.toPandas())
+
+
+def test_malformed_documents_are_set_aside(spark):
+    """Made-up bodies: only one whole object of column objects is readable."""
+    from abode.sources.column_json import document_rows, quarantined_documents
+
+    good = '{"listing_id": {"1": 12, "2": "13\\\\n"}, "price": {"2": 5}}'
+    bad = [good + " trailing", good + good, good + "}", '{"listing_id": {"1": 1}, "price": null}', '{"listing_id": null}', "[]", "", None, "{'listing_id': {}}"]
+    docs = spark.createDataFrame([(i, f"f{i}", None, b) for i, b in enumerate([good, *bad])],
+                                 "shard_id long, file_name string, arrived_at timestamp, body string")
+    assert sorted(r.shard_id for r in quarantined_documents(docs).collect()) == list(range(1, len(bad) + 1))
+    assert {(r.row_key, r.listing_id, r.price) for r in document_rows(docs).collect()} == {("1", 12, None), ("2", None, 5)}
+
+
+def test_json_stream_reads_a_folder_table_like_a_file(spark, small_root, tmp_path):
+    from abode.streaming.listing_json import stream_listing_json
+
+    table = spark.read.parquet(f"{small_root}/listing_json.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/in/listing_json.parquet")
+    one = stream_listing_json(spark, small_root, f"{tmp_path}/one")
+    many = stream_listing_json(spark, f"{tmp_path}/in", f"{tmp_path}/many")
+    assert one.count() == many.count() > 0 and one.exceptAll(many).count() == 0
+
+
+def test_posting_time_allows_no_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from abode.functions import parse_timestamp
+
+    row = spark.createDataFrame([("2024-04-01 00:00:00\n", "2024-04-01 00:00:00")], "a string, b string")
+    got = row.select(parse_timestamp(F.col("a")).alias("a"), parse_timestamp(F.col("b")).alias("b")).first()
+    assert got.a is None and got.b is not None
