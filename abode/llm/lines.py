@@ -109,7 +109,8 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     first. An empty table gives no rows.
     """
     order = ["h1", "h2", "row_id", "row_text", "line"]
-    hashed = keyed(docs, "text").mapInArrow(_hash_lines(min_chars), "h1 long, h2 long, row_id long, row_text long, line int")
+    # Range partitioning reads its input twice, once to find the ranges.
+    hashed = store(keyed(docs, "text").mapInArrow(_hash_lines(min_chars), "h1 long, h2 long, row_id long, row_text long, line int"), "line-keys")
     seen = store(
         hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
             _stream_firsts, "kind int, h1 long, h2 long, row_id long, row_text long, line int"
