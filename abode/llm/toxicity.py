@@ -34,6 +34,11 @@ TRIGRAM_ROWS = 1 << 12
 SAMPLE_DOCS = 3_000
 SAMPLE_CHARS = 2_000
 STEPS = 400
+# Words lean this much to a label by chance alone, in standard deviations.
+CHANCE = 3.0
+# Word and trigram vectors learn this much slower than the network. At full
+# speed they memorise the texts of a small sample.
+VECTOR_RATE = 0.2
 
 # ASCII letters in lower case; other ASCII characters part words.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -47,14 +52,18 @@ class ToxicityModel:
 
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Word numbers of all texts in a row, the words in each text, and the distinct words."""
+    """Word numbers of all texts in a row, the words in each text, and the
+    distinct words. A word that follows itself counts once."""
     joined = pa.array([(t or "").encode().translate(_WORD_BYTES).decode() for t in texts], pa.string())
     split = pc.ascii_split_whitespace(joined)
     flat = pc.drop_null(pc.list_flatten(split))
     flat = flat.filter(pc.not_equal(flat, ""))
     counts = np.array([len(x) for x in _nonempty(split)], np.int64)
     coded = flat.dictionary_encode()
-    return coded.indices.to_numpy().astype(np.int64), counts, [w.encode() for w in coded.dictionary.to_pylist()]
+    ids, owner = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), counts)
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (owner[1:] != owner[:-1])
+    return ids[new], np.bincount(owner[new], minlength=len(texts)), [w.encode() for w in coded.dictionary.to_pylist()]
 
 
 def _nonempty(split: pa.Array) -> list[np.ndarray]:
@@ -107,6 +116,20 @@ def _gates(p: dict[str, np.ndarray], vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([gates, np.broadcast_to(recurrent.padding(STATE), (2, 1, 3 * STATE))], axis=1)
 
 
+def evidence(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How surely each word leans to one label: the signed root of the
+    log-likelihood ratio, 0 for a word as common under both.
+
+    ``seen`` (2, words) counts the texts with each word under either label,
+    ``texts`` all texts under either. Word vectors start from it, so a few dozen
+    toxic texts are enough to learn from.
+    """
+    expected = seen.sum(axis=0) * (texts / max(texts.sum(), 1))[:, None]
+    ratio = np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    root = np.sqrt(np.maximum(2 * (seen * ratio).sum(axis=0), 0))
+    return (np.sign(seen[1] - expected[1]) * np.maximum(root - CHANCE, 0)).astype(np.float32)
+
+
 def train(texts: list[str], toxic: list[int], steps: int = STEPS, seed: int = 11) -> ToxicityModel:
     """Fit the network to labelled texts. A text's loss flows through its most
     toxic window only, since one insult makes a long text toxic."""
@@ -117,16 +140,24 @@ def train(texts: list[str], toxic: list[int], steps: int = STEPS, seed: int = 11
         "gate_bias": np.zeros((2, 3 * STATE), np.float32), "weights": normal(2, STATE, 3 * STATE),
         "attend": normal(2 * STATE), "out": normal(2 * STATE), "bias": np.full(1, -1.0, np.float32),
     }
+    # The first unit of each direction reads the evidence. At first it raises both
+    # attention and score, so that a text's most toxic window holds its insult.
+    p["input"][:, 0] = 0
+    p["input"][:, 0, 2 * STATE] = 1
+    p["attend"][::STATE] = p["out"][::STATE] = 2
     labels = np.array(toxic, np.int64)
     by_label = [x for x in (np.flatnonzero(labels == k) for k in (0, 1)) if len(x)]
-    seen = np.zeros(WORD_ROWS, np.int64)
-    for text in texts:
-        np.add.at(seen, np.unique(features(words_of([text])[2])[0]), 1)
-    known = (seen >= MIN_TEXTS)[:, None].astype(np.float32)
+    seen = np.zeros((2, WORD_ROWS), np.int64)
+    for text, label in zip(texts, labels):
+        seen[label, np.unique(features(words_of([text])[2])[0])] += 1
+    known = (seen.sum(axis=0) >= MIN_TEXTS)[:, None].astype(np.float32)
+    p["word"][:, 0] += evidence(seen, np.bincount(labels, minlength=2))
     p["word"] *= known
-    adam = recurrent.Adam(p, 0.01)
+    vectors, network = ("word", "trigram"), [k for k in p if k not in ("word", "trigram")]
+    slow, fast = recurrent.Adam({k: p[k] for k in vectors}, 0), recurrent.Adam({k: p[k] for k in network}, 0)
     for step in range(steps if len(by_label) == 2 else 0):
-        adam.rate = 0.01 * (1 - 0.9 * step / steps)
+        fast.rate = 0.01 * (1 - 0.9 * step / steps)
+        slow.rate = fast.rate * VECTOR_RATE
         pick = np.concatenate([rng.choice(x, 12) for x in by_label])
         ids, counts, words = words_of([texts[i] for i in pick])
         rows, owner = windows_of(counts)
@@ -135,7 +166,8 @@ def train(texts: list[str], toxic: list[int], steps: int = STEPS, seed: int = 11
         best = np.array([np.flatnonzero(owner == k)[scores[owner == k].argmax()] for k in range(len(pick))])
         grads = _gradients(p, words, coded[best], labels[pick])
         grads["word"] *= known
-        adam.step(grads)
+        slow.step({k: grads[k] for k in vectors})
+        fast.step({k: grads[k] for k in network})
     return ToxicityModel(p)
 
 
