@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from abode.operators.joins import lookup_join
+from abode.operators.statistics import finish, merge, partials
 
 
 @dataclass
@@ -20,50 +21,42 @@ class GroupStatsState:
     key: str
     value_cols: list[str]
     min_count: int
-    common: DataFrame  # key, one mean column per value column, support
-    fallback: dict  # value column -> pooled mean over rare rows (or None)
-
-
-def _per_group(fit: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    aggs = []
-    for v in value_cols:
-        x = F.col(v).cast("double")
-        aggs += [F.sum(x).alias(f"_sum_{v}"), F.count(x).alias(f"_cnt_{v}")]
-    return fit.groupBy(key).agg(*aggs)
+    common: DataFrame  # key, one statistic column per value column, support
+    fallback: dict  # value column -> pooled statistic over rare rows (or None)
+    fn: str = "mean"
 
 
 def fit_group_stats(
     fit: DataFrame, key: str, value_cols: list[str], min_count: int = 10,
-    fallback: bool = True, store=None,
+    fallback: bool = True, store=None, fn: str = "mean",
 ) -> GroupStatsState:
-    """Learn per-group means of ``value_cols`` from ``fit``.
+    """Learn a statistic (``fn``, see ``statistics``) of ``value_cols`` per group of ``fit``.
 
     Support is the non-NULL count of the first value column, and the threshold
     is inclusive. A NULL key never forms a group but its rows join the rare
-    pool. The fallback is the mean over the pooled rare *rows*, computed from
-    per-group partial sums so no row-level join is needed. ``fallback=False``
+    pool. The fallback is the statistic over the pooled rare *rows*, computed from
+    per-group partial aggregates so no row-level join is needed. ``fallback=False``
     leaves rare and unseen keys NULL. ``store``, if given, persists the
-    per-group partial sums (e.g. ``abode.session.materialize``) so the common
+    per-group partial aggregates (e.g. ``abode.session.materialize``) so the common
     groups and the fallback are both read from them instead of aggregating the
     fit rows twice.
     """
-    groups = _per_group(fit, key, value_cols)
+    groups = fit.groupBy(key).agg(*[c for v in value_cols for c in partials(F.col(v).cast("double"), v, fn)])
     if store is not None:
         groups = store(groups, "group-sums")
     support = F.col(f"_cnt_{value_cols[0]}")
     is_common = F.col(key).isNotNull() & (support >= min_count)
     common = groups.where(is_common).select(
         key,
-        *[(F.col(f"_sum_{v}") / F.col(f"_cnt_{v}")).alias(v) for v in value_cols],
+        *[finish(v, fn).alias(v) for v in value_cols],
         support.alias("support"),
     )
     fb = {v: None for v in value_cols}
     if fallback:
-        pooled = groups.where(~is_common).agg(
-            *[(F.sum(f"_sum_{v}") / F.sum(f"_cnt_{v}")).alias(v) for v in value_cols]
-        ).collect()[0]
+        pooled = groups.where(~is_common).agg(*[c for v in value_cols for c in merge(v, fn)])
+        pooled = pooled.select(*[finish(v, fn).alias(v) for v in value_cols]).collect()[0]
         fb = {v: pooled[v] for v in value_cols}
-    return GroupStatsState(key, list(value_cols), min_count, common, fb)
+    return GroupStatsState(key, list(value_cols), min_count, common, fb, fn)
 
 
 def group_stat_name(col: str, key: str, fn: str = "mean", min_count: int = 10, prefix: str = "feature_") -> str:
@@ -73,7 +66,7 @@ def group_stat_name(col: str, key: str, fn: str = "mean", min_count: int = 10, p
 
 def apply_group_stats(df: DataFrame, state: GroupStatsState, prefix: str = "feature_") -> DataFrame:
     """Attach each row's group statistic (or the fallback) as a feature column."""
-    names = {v: group_stat_name(v, state.key, "mean", state.min_count, prefix) for v in state.value_cols}
+    names = {v: group_stat_name(v, state.key, state.fn, state.min_count, prefix) for v in state.value_cols}
     lookup = state.common.select(
         state.key, "support", *[F.col(v).alias(f"_gs_{v}") for v in state.value_cols]
     )

@@ -9,6 +9,7 @@ totals (one row per partition) supplies each partition's carry-in.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Iterator
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def _scan_batches(sum_cols, count_cols, last_cols):
             pos += n
             for c in sum_cols:
                 vals = pc.fill_null(cols[c].cast(pa.int64()), 0)
-                cum = pc.add(pc.cumulative_sum(vals), run_sum[c])
+                cum = pc.add_checked(pc.cumulative_sum_checked(vals), run_sum[c])
                 run_sum[c] = cum[-1].as_py()
                 out[f"_ls_{c}"] = cum
             for c in count_cols:
@@ -54,6 +55,24 @@ def _scan_batches(sum_cols, count_cols, last_cols):
     return scan
 
 
+# Whole numbers sum exactly. Others are summed to nine decimal places.
+INTEGERS = ("tinyint", "smallint", "int", "bigint")
+WHOLE_SUM, FRACTION_SUM = "decimal(38,0)", "decimal(37,9)"
+
+
+def sum_type(dtype: str) -> str:
+    """The type of running sums over a column of type ``dtype``."""
+    return WHOLE_SUM if dtype in INTEGERS else FRACTION_SUM
+
+
+def _split(df: DataFrame, col: str) -> DataFrame:
+    """Add a fractional column's whole part and billionths, so that both sum as
+    integers. NaN and infinities count as missing."""
+    x = F.col(col).cast("double")
+    x = F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+    return df.withColumns({f"_whole_{col}": F.floor(x), f"_part_{col}": F.round((x - F.floor(x)) * 1e9).cast("long")})
+
+
 def running_scan(
     df: DataFrame,
     order_by: list[str],
@@ -64,8 +83,9 @@ def running_scan(
 ) -> DataFrame:
     """Add inclusive running aggregates over the global order ``order_by``.
 
-    Adds ``_seq`` (1-based position), ``_rsum_<c>`` (running sum of integer
-    column ``c``, NULL as 0, as DECIMAL(38,0) so it cannot overflow),
+    Adds ``_seq`` (1-based position), ``_rsum_<c>`` (running sum of column
+    ``c``, NULL as 0, as the DECIMAL that ``sum_type`` names; a sum within one
+    partition that outgrows 64 bits is an error),
     ``_rcnt_<c>`` (running count of non-NULL ``c``) and ``_rlast_<c>`` (last
     non-NULL ``c`` so far). ``order_by`` must be a total order (end it with a
     unique key) for the result to be deterministic.
@@ -75,8 +95,15 @@ def running_scan(
     """
     spark = df.sparkSession
     parts = partitions or partitions_for(df)
-    sums, counts, lasts = list(sums), list(counts), list(lasts)
-    base = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    counts, lasts, dtypes = list(counts), list(lasts), dict(df.dtypes)
+    summed, sums, rows = list(sums), [], df
+    for c in summed:
+        if sum_type(dtypes[c]) == WHOLE_SUM:
+            sums.append(c)
+        else:
+            rows = _split(rows, c)
+            sums += [f"_whole_{c}", f"_part_{c}"]
+    base = rows.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     base = base.withColumn("_pid", F.spark_partition_id())
     fields = list(base.schema.fields)
     fields.append(T.StructField("_lpos", T.LongType(), False))
@@ -103,8 +130,14 @@ def running_scan(
     joined = scanned.join(F.broadcast(carry), "_pid")
     out_cols = [F.col(c) for c in df.columns]
     out_cols.append((F.col("_cn") + F.col("_lpos")).alias("_seq"))
-    out_cols += [(F.col(f"_cs_{c}") + F.col(f"_ls_{c}").cast("decimal(38,0)"))
-                 .cast("decimal(38,0)").alias(f"_rsum_{c}") for c in sums]
+    total = lambda c: F.col(f"_cs_{c}") + F.col(f"_ls_{c}").cast("decimal(38,0)")
+    for c in summed:
+        if c in sums:
+            whole = total(c)
+        else:
+            parts = total(f"_part_{c}").cast("decimal(28,0)") * F.lit(Decimal("0.000000001"))
+            whole = total(f"_whole_{c}").cast("decimal(27,0)") + parts.cast("decimal(28,9)")
+        out_cols.append(whole.cast(sum_type(dtypes[c])).alias(f"_rsum_{c}"))
     out_cols += [(F.col(f"_cc_{c}") + F.col(f"_lc_{c}")).alias(f"_rcnt_{c}") for c in counts]
     out_cols += [F.coalesce(F.col(f"_ll_{c}"), F.col(f"_cl_{c}")).alias(f"_rlast_{c}") for c in lasts]
     return joined.select(*out_cols)

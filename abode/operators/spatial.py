@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from abode.operators.joins import lookup_join
+from abode.operators.statistics import finish, merge, partials
 
 METRICS = ("chebyshev", "euclidean", "cityblock")
 
@@ -38,14 +39,13 @@ def _clean(c: str) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
-def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str]) -> DataFrame:
+def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str], fn: str = "mean") -> DataFrame:
     """Fit rows pre-aggregated by exact point: ``_fx``, ``_fy``, ``_rows`` and
-    ``_sum_v``/``_cnt_v`` per value column. Rows with a NULL or NaN coordinate
+    the partial aggregates of ``fn`` per value column. Rows with a NULL or NaN coordinate
     are never anyone's neighbour and are dropped."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for v in value_cols:
-        val = _clean(v)
-        aggs += [F.sum(val).alias(f"_sum_{v}"), F.count(val).alias(f"_cnt_{v}")]
+        aggs += partials(_clean(v), v, fn)
     return (
         fit.select(_clean(x_col).alias("_fx"), _clean(y_col).alias("_fy"), *value_cols)
         .where(F.col("_fx").isNotNull() & F.col("_fy").isNotNull())
@@ -63,11 +63,12 @@ def neighbor_sums(
     radius: float,
     metric: str = "chebyshev",
     include_colocated: bool = False,
+    fn: str = "mean",
 ) -> DataFrame:
-    """For each distinct probe point, sums and non-NULL counts of ``value_cols``
+    """For each distinct probe point, the partial aggregates of ``value_cols``
     over fit points (from ``fit_points``) with ``distance < radius`` (and
     ``distance > 0`` unless ``include_colocated``). Output: x, y, ``_rows`` and
-    ``_sum_v``/``_cnt_v``. Points without neighbours are absent.
+    the partials. Points without neighbours are absent.
     """
     width = float(radius) * (1.0 + 1e-6)
     fit_pts = (
@@ -92,7 +93,7 @@ def neighbor_sums(
     pairs = probes.join(fit_pts, ["_cx", "_cy"], "inner").where(cond)
     sums = [F.sum("_rows").alias("_rows")]
     for v in value_cols:
-        sums += [F.sum(f"_sum_{v}").alias(f"_sum_{v}"), F.sum(f"_cnt_{v}").alias(f"_cnt_{v}")]
+        sums += merge(v, fn)
     return pairs.groupBy("_px", "_py").agg(*sums).withColumnRenamed("_px", x_col).withColumnRenamed("_py", y_col)
 
 
@@ -112,18 +113,20 @@ def neighbor_means(
     include_colocated: bool = False,
     names: dict | None = None,
     count_col: str | None = None,
+    fn: str = "mean",
 ) -> DataFrame:
-    """Add to every probe row the mean of each value column over its neighbours.
+    """Add to every probe row the mean, or another statistic ``fn``, of each
+    value column over its neighbours.
 
-    Means skip NULL values; a row without neighbours (or with a NULL
+    Statistics skip NULL values; a row without neighbours (or with a NULL
     coordinate) gets NULL. ``names`` maps value columns to output names
-    (default ``feature_<col>_mean_nbr_<metric>``); ``count_col``, if given,
+    (default ``feature_<col>_<fn>_nbr_<metric>``); ``count_col``, if given,
     receives the number of neighbour rows (0 when none).
     """
-    names = names or {v: neighbor_stat_name(v, metric) for v in value_cols}
-    points = fit_points(fit, x_col, y_col, value_cols)
+    names = names or {v: neighbor_stat_name(v, metric, fn) for v in value_cols}
+    points = fit_points(fit, x_col, y_col, value_cols, fn)
     return neighbor_means_from_points(
-        probe, points, x_col, y_col, value_cols, radius, metric, include_colocated, names, count_col
+        probe, points, x_col, y_col, value_cols, radius, metric, include_colocated, names, count_col, fn
     )
 
 
@@ -138,12 +141,13 @@ def neighbor_means_from_points(
     include_colocated: bool,
     names: dict,
     count_col: str | None = None,
+    fn: str = "mean",
 ) -> DataFrame:
     """``neighbor_means`` against fit points already aggregated by ``fit_points``."""
-    sums = neighbor_sums(probe, points, x_col, y_col, value_cols, radius, metric, include_colocated)
+    sums = neighbor_sums(probe, points, x_col, y_col, value_cols, radius, metric, include_colocated, fn)
     per_point = sums.select(
         F.col(x_col).alias("_kx"), F.col(y_col).alias("_ky"),
-        *[(F.col(f"_sum_{v}") / F.col(f"_cnt_{v}")).alias(names[v]) for v in value_cols],
+        *[finish(v, fn).alias(names[v]) for v in value_cols],
         F.col("_rows").alias("_nrows"),
     )
     keyed = probe.withColumn("_kx", _clean(x_col)).withColumn("_ky", _clean(y_col))

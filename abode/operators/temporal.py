@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from abode.operators.scan import running_scan
+from abode.operators.scan import INTEGERS, running_scan
 
 # Order of rows sharing a timestamp: markers asking "strictly before t" come
 # first, then data rows, then markers asking "at or before t".
@@ -64,27 +64,41 @@ def asof_lookup(
     return probe.join(found, id_col, "left")
 
 
-def rolling_rows_mean(
+# Statistics of a frame that are not differences of running sums.
+_FRAME = {"min": F.min, "max": F.max, "median": F.median, "var": F.var_samp, "std": F.stddev_samp}
+
+
+def rolling_rows_stat(
     df: DataFrame, ts: str, id_col: str, value: str, rows: int, out: str,
-    count_out: str | None = None,
+    fn: str = "mean", min_periods: int = 1, count_out: str | None = None,
 ) -> DataFrame:
-    """Mean of non-NULL ``value`` over each row and the ``rows - 1`` rows before
-    it in ``(ts, id)`` order (fewer at the start); NULL when all are NULL.
-
-    Computed as a difference of prefix sums: position ``s`` takes
-    ``(S[s] - S[s-rows]) / (C[s] - C[s-rows])``, with the lagged prefix found by
-    an equi-join on the unique position.
+    """A statistic of non-NULL ``value`` over each row and the ``rows - 1`` rows
+    before it in ``(ts, id)`` order (fewer at the start); NULL when the frame
+    has fewer than ``min_periods`` values, or none.
+
+    ``mean``, ``sum`` and ``count`` are differences of prefix sums, the lagged
+    one found by an equi-join on the unique position. ``min``, ``max``,
+    ``median``, ``var`` and ``std`` send each value to the ``rows`` positions
+    whose frames hold it, so no task sees more than ``rows`` values at a time.
     """
-    scanned = running_scan(df, [ts, id_col], sums=[value], counts=[value])
-    s, c = f"_rsum_{value}", f"_rcnt_{value}"
-    lag = scanned.select((F.col("_seq") + rows).alias("_seq"), F.col(s).alias("_ps"), F.col(c).alias("_pc"))
-    joined = scanned.join(lag, "_seq", "left")
-    total = F.col(s) - F.coalesce(F.col("_ps"), F.lit(0).cast("decimal(38,0)"))
-    n = F.col(c) - F.coalesce(F.col("_pc"), F.lit(0))
-    res = joined.withColumn(out, F.when(n > 0, total.cast("double") / n))
+    if fn in _FRAME:
+        numbered = running_scan(df, [ts, id_col])
+        reach = F.explode(F.sequence(F.col("_seq"), F.col("_seq") + rows - 1)).alias("_seq")
+        frames = numbered.select(reach, F.col(value).cast("double").alias("_v")).groupBy("_seq").agg(
+            F.count("_v").alias("_n"), _FRAME[fn]("_v").alias("_stat"))
+        joined, n, stat = numbered.join(frames, "_seq", "left"), F.col("_n"), F.col("_stat")
+    else:
+        scanned = running_scan(df, [ts, id_col], sums=[value], counts=[value])
+        s, c = f"_rsum_{value}", f"_rcnt_{value}"
+        lag = scanned.select((F.col("_seq") + rows).alias("_seq"), F.col(s).alias("_ps"), F.col(c).alias("_pc"))
+        joined = scanned.join(lag, "_seq", "left")
+        total = (F.col(s) - F.coalesce(F.col("_ps"), F.lit(0).cast(dict(scanned.dtypes)[s]))).cast("double")
+        n = F.col(c) - F.coalesce(F.col("_pc"), F.lit(0))
+        stat = {"mean": total / n, "sum": total, "count": n.cast("double")}[fn]
+    added = {out: F.when((n > 0) & (n >= min_periods), stat)}
     if count_out:
-        res = res.withColumn(count_out, n.cast("bigint"))
-    return res.drop("_ps", "_pc", "_seq", s, c)
+        added[count_out] = n.cast("bigint")
+    return joined.withColumns(added).select(*[c for c in df.columns if c not in added], *added)
 
 
 def window_sums(
@@ -102,43 +116,51 @@ def window_sums(
     such as ``'7 days'``. Returns ``id``, ``_fsum`` (DECIMAL) and ``_fcnt`` for
     probe rows with a time.
     """
+    dtype = dict(fit.dtypes)[value]
+    dtype = "bigint" if dtype in INTEGERS else "double"
     data = fit.where(F.col(ts).isNotNull()).select(
         F.col(ts).alias("_t"), F.lit(DATA).alias("_k"), F.col(id_col).cast("long").alias("_id"),
         F.lit(None).cast("long").alias("_ref"), F.lit(0).alias("_side"),
-        F.col(value).cast("long").alias("_v"),
+        F.col(value).cast(dtype).alias("_v"),
     )
     p = probe.where(F.col(ts).isNotNull())
     end_kind = AFTER if include_end else BEFORE
     ends = p.select(
         F.col(ts).alias("_t"), F.lit(end_kind).alias("_k"), F.col(id_col).cast("long").alias("_id"),
-        F.col(id_col).cast("long").alias("_ref"), F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_v"),
+        F.col(id_col).cast("long").alias("_ref"), F.lit(1).alias("_side"), F.lit(None).cast(dtype).alias("_v"),
     )
     starts = p.select(
         (F.col(ts) - F.expr(f"INTERVAL {length}")).alias("_t"), F.lit(AFTER).alias("_k"),
         F.col(id_col).cast("long").alias("_id"), F.col(id_col).cast("long").alias("_ref"),
-        F.lit(-1).alias("_side"), F.lit(None).cast("long").alias("_v"),
+        F.lit(-1).alias("_side"), F.lit(None).cast(dtype).alias("_v"),
     )
     scanned = running_scan(data.unionByName(ends).unionByName(starts), ["_t", "_k", "_id", "_side"],
                            sums=["_v"], counts=["_v"])
     marks = scanned.where(F.col("_side") != 0)
-    sign = F.col("_side").cast("decimal(38,0)")
+    upto = F.col("_rsum__v")
     return marks.groupBy(F.col("_ref").alias(id_col)).agg(
-        F.sum(F.col("_rsum__v") * sign).cast("decimal(38,0)").alias("_fsum"),
+        F.sum(F.when(F.col("_side") > 0, upto).otherwise(-upto)).alias("_fsum"),
         F.sum(F.col("_rcnt__v") * F.col("_side")).cast("bigint").alias("_fcnt"),
     )
 
 
-def trailing_mean(
+def trailing_stat(
     fit: DataFrame, probe: DataFrame, ts: str, id_col: str, value: str, length: str,
-    include_end: bool, mean_out: str, count_out: str,
+    include_end: bool, out: str, count_out: str, fn: str = "mean",
 ) -> DataFrame:
-    """Probe rows with the mean and count of non-NULL fit values in their frame
-    (see ``window_sums``); NULL and 0 when the frame is empty or time is NULL."""
-    sums = window_sums(fit, probe, ts, id_col, value, length, include_end)
-    joined = probe.join(sums, id_col, "left")
-    n = F.coalesce(F.col("_fcnt"), F.lit(0))
-    return joined.select(
-        *probe.columns,
-        F.when(n > 0, F.col("_fsum").cast("double") / n).alias(mean_out),
-        n.cast("bigint").alias(count_out),
-    )
+    """Probe rows with the mean (or ``sum``, ``var``, ``std``) and count of
+    non-NULL fit values in their frame (see ``window_sums``); NULL and 0 when
+    the frame is empty or time is NULL. ``var`` and ``std`` are those of a
+    sample and need two values."""
+    joined = probe.join(window_sums(fit, probe, ts, id_col, value, length, include_end), id_col, "left")
+    n, total = F.coalesce(F.col("_fcnt"), F.lit(0)), F.col("_fsum").cast("double")
+    stat, needed = {"mean": total / n, "sum": total}.get(fn), 1
+    if fn in ("var", "std"):
+        squares = fit.select(ts, id_col, (F.col(value).cast("double") * F.col(value)).alias("_square"))
+        squared = window_sums(squares, probe, ts, id_col, "_square", length, include_end)
+        joined = joined.join(squared.select(id_col, F.col("_fsum").cast("double").alias("_squares")), id_col, "left")
+        var, needed = F.greatest(F.col("_squares") - total * total / n, F.lit(0.0)) / (n - 1), 2
+        stat = F.sqrt(var) if fn == "std" else var
+    elif stat is None:
+        raise ValueError(f"unknown statistic {fn!r}; expected mean, sum, var or std")
+    return joined.select(*probe.columns, F.when(n >= needed, stat).alias(out), n.cast("bigint").alias(count_out))

@@ -13,15 +13,14 @@ from abode.plans.stages import KeepFeatures
 
 
 def encode_interest(spark: SparkSession, root: str) -> DataFrame:
-    """Label codes 0, 1, 2 for exactly low, medium, high; NULL for anything else."""
-    return distinct_listings(spark, root, ["interest_level"]).select(
+    """Label codes 0, 1, 2 for exactly low, medium, high; NULL for anything else.
+
+    Running it also counts the rows without a code, as metric ``unknown_labels``
+    of the observation ``interest_labels``, which query listeners receive."""
+    coded = distinct_listings(spark, root, ["interest_level"]).select(
         "listing_id", "interest_level", interest_code("interest_level").alias("interest_code")
     )
-
-
-def unknown_label_count(spark: SparkSession, root: str) -> int:
-    """Number of distinct listings whose label gets no code."""
-    return encode_interest(spark, root).where(F.col("interest_code").isNull()).count()
+    return coded.observe("interest_labels", F.count_if(F.col("interest_code").isNull()).alias("unknown_labels"))
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ training rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -18,14 +19,14 @@ from pyspark.ml.util import (
     DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
     MLReadable, MLReader, MLWritable, MLWriter,
 )
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from abode.functions import (
     AMENITY_PATTERNS, keyword_flag, parse_timestamp, safe_divide, template_column,
 )
 from abode.operators.groups import GroupStatsState, apply_group_stats, fit_group_stats
 from abode.operators.spatial import fit_points, neighbor_means_from_points, neighbor_stat_name
-from abode.operators.temporal import asof_lookup, rolling_rows_mean
+from abode.operators.temporal import asof_lookup, rolling_rows_stat
 from abode.session import materialize
 
 
@@ -178,12 +179,18 @@ MAPPERS = {
 }
 
 
+def register_mapper(name: str, function: Callable[[Column], Column]) -> None:
+    """Let mapped features apply ``function`` under ``name``. A saved stage
+    stores the name only, so register it again before loading the stage."""
+    MAPPERS[name] = lambda c, t: function(F.col(c))
+
+
 class MappedFeature(Transformer, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
     """Apply a named one-argument function to each input column, into
     ``{prefix}{col}_{function}``; ``len`` counts array elements or characters."""
 
     inputCols = declare_param("inputCols", "columns to map", TypeConverters.toListString)
-    function = declare_param("function", "one of " + ", ".join(MAPPERS), TypeConverters.toString)
+    function = declare_param("function", "name of a built-in or registered function", TypeConverters.toString)
     prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
     def __init__(self, inputCols=None, function: str = "len", prefix: str = "feature_"):
@@ -253,9 +260,9 @@ class KeepFeatures(Transformer, ConfiguredParams, DefaultParamsReadable, Default
 
 
 class NeighborStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Learn fit points; the model adds the mean of each value column over fit
+    """Learn fit points; the model adds a statistic of each value column over fit
     rows within ``radius`` of every row (``0 < d < radius``, or ``d < radius``
-    with ``includeColocated``). Output ``feature_{col}_mean_nbr_{metric}``."""
+    with ``includeColocated``). Output ``feature_{col}_{function}_nbr_{metric}``."""
 
     xCol = declare_param("xCol", "first coordinate", TypeConverters.toString)
     yCol = declare_param("yCol", "second coordinate", TypeConverters.toString)
@@ -263,17 +270,19 @@ class NeighborStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultP
     radius = declare_param("radius", "strict distance bound", TypeConverters.toFloat)
     metric = declare_param("metric", "chebyshev, euclidean or cityblock", TypeConverters.toString)
     includeColocated = declare_param("includeColocated", "count rows at distance 0", TypeConverters.toBoolean)
+    function = declare_param("function", "statistic: mean, sum, count, min, max, var or std", TypeConverters.toString)
 
     def __init__(self, xCol="latitude", yCol="longitude", valueCols=None, radius=0.001,
-                 metric="chebyshev", includeColocated=False):
+                 metric="chebyshev", includeColocated=False, function="mean"):
         super().__init__()
         self._setDefault(xCol="latitude", yCol="longitude", valueCols=[], radius=0.001,
-                         metric="chebyshev", includeColocated=False)
+                         metric="chebyshev", includeColocated=False, function="mean")
         self._configure(xCol=xCol, yCol=yCol, valueCols=valueCols, radius=radius, metric=metric,
-                        includeColocated=includeColocated)
+                        includeColocated=includeColocated, function=function)
 
     def _fit(self, df: DataFrame) -> "NeighborStatsModel":
-        pts = fit_points(df, self._get("xCol"), self._get("yCol"), self._get("valueCols"))
+        pts = fit_points(df, self._get("xCol"), self._get("yCol"), self._get("valueCols"),
+                         self._get("function"))
         model = NeighborStatsModel()
         self._copyValues(model)
         model.points = materialize(pts, "neighbor-points")
@@ -287,11 +296,12 @@ class NeighborStatsModel(_StatefulModel, ConfiguredParams):
     radius = NeighborStats.radius
     metric = NeighborStats.metric
     includeColocated = NeighborStats.includeColocated
+    function = NeighborStats.function
 
     def __init__(self):
         super().__init__()
         self._setDefault(xCol="latitude", yCol="longitude", valueCols=[], radius=0.001,
-                         metric="chebyshev", includeColocated=False)
+                         metric="chebyshev", includeColocated=False, function="mean")
         self.points = None
 
     def _state_frames(self):
@@ -306,33 +316,35 @@ class NeighborStatsModel(_StatefulModel, ConfiguredParams):
     def _transform(self, df: DataFrame) -> DataFrame:
         metric = self._get("metric")
         vals = self._get("valueCols")
-        names = {v: neighbor_stat_name(v, metric) for v in vals}
+        names = {v: neighbor_stat_name(v, metric, self._get("function")) for v in vals}
         return neighbor_means_from_points(
             df, self.points, self._get("xCol"), self._get("yCol"), vals, self._get("radius"),
-            metric, self._get("includeColocated"), names,
+            metric, self._get("includeColocated"), names, fn=self._get("function"),
         )
 
 
 class GroupStats(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Learn per-group means with a support threshold; rare and unseen keys get
-    the mean over the pooled rare rows (or NULL with ``fallback=False``).
-    Output ``{prefix}{col}_groupby_{key}_mean_min_{minCount}``."""
+    """Learn per-group statistics with a support threshold; rare and unseen keys get
+    the statistic over the pooled rare rows (or NULL with ``fallback=False``).
+    Output ``{prefix}{col}_groupby_{key}_{function}_min_{minCount}``."""
 
     keyCol = declare_param("keyCol", "group key", TypeConverters.toString)
     valueCols = declare_param("valueCols", "columns to average; the first sets support", TypeConverters.toListString)
     minCount = declare_param("minCount", "support needed to be a common group", TypeConverters.toInt)
     fallback = declare_param("fallback", "pool rare rows for rare and unseen keys", TypeConverters.toBoolean)
+    function = declare_param("function", "statistic: mean, sum, count, min, max, var or std", TypeConverters.toString)
     prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
-    def __init__(self, keyCol=None, valueCols=None, minCount=10, fallback=True, prefix="feature_"):
+    def __init__(self, keyCol=None, valueCols=None, minCount=10, fallback=True, prefix="feature_", function="mean"):
         super().__init__()
-        self._setDefault(minCount=10, fallback=True, prefix="feature_", valueCols=[])
+        self._setDefault(minCount=10, fallback=True, prefix="feature_", valueCols=[], function="mean")
         self._configure(keyCol=keyCol, valueCols=valueCols, minCount=minCount, fallback=fallback,
-                        prefix=prefix)
+                        prefix=prefix, function=function)
 
     def _fit(self, df: DataFrame) -> "GroupStatsModel":
         state = fit_group_stats(df, self._get("keyCol"), self._get("valueCols"),
-                                self._get("minCount"), self._get("fallback"), store=materialize)
+                                self._get("minCount"), self._get("fallback"), store=materialize,
+                                fn=self._get("function"))
         model = GroupStatsModel()
         self._copyValues(model)
         model.state = state
@@ -344,11 +356,12 @@ class GroupStatsModel(_StatefulModel, ConfiguredParams):
     valueCols = GroupStats.valueCols
     minCount = GroupStats.minCount
     fallback = GroupStats.fallback
+    function = GroupStats.function
     prefix = GroupStats.prefix
 
     def __init__(self):
         super().__init__()
-        self._setDefault(minCount=10, fallback=True, prefix="feature_", valueCols=[])
+        self._setDefault(minCount=10, fallback=True, prefix="feature_", valueCols=[], function="mean")
         self.state = None
 
     def _state_frames(self):
@@ -359,33 +372,43 @@ class GroupStatsModel(_StatefulModel, ConfiguredParams):
 
     def _restore_state(self, frames, values):
         self.state = GroupStatsState(self._get("keyCol"), self._get("valueCols"), self._get("minCount"),
-                                     frames["common"], values["fallback"])
+                                     frames["common"], values["fallback"], self._get("function"))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return apply_group_stats(df, self.state, self._get("prefix"))
 
 
 class RollingHistory(Estimator, ConfiguredParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Learn the mean of ``valueCol`` over each fit row and the ``rows - 1``
-    before it in time order; the model gives each row the latest such mean as
-    of its own time (fit rows at the same second count). The name keeps the
+    """Learn a statistic of ``valueCol`` over each fit row and the ``rows - 1``
+    before it in time order; the model gives each row the latest such value as
+    of its own time (fit rows at the same second count). Frames with fewer than
+    ``minPeriods`` values have none; ``fill``, if set, stands in for NULLs. The name keeps the
     ``_days`` suffix although the frame counts rows."""
 
     timeCol = declare_param("timeCol", "posting time (text or timestamp)", TypeConverters.toString)
     idCol = declare_param("idCol", "unique id breaking time ties", TypeConverters.toString)
     valueCol = declare_param("valueCol", "column to roll", TypeConverters.toString)
     rows = declare_param("rows", "frame length in rows", TypeConverters.toInt)
+    function = declare_param("function", "mean, sum, count, min, max, median, var or std", TypeConverters.toString)
+    minPeriods = declare_param("minPeriods", "values a frame needs", TypeConverters.toInt)
+    fill = declare_param("fill", "value that replaces NULLs before rolling", TypeConverters.toFloat)
     prefix = declare_param("prefix", "output name prefix", TypeConverters.toString)
 
-    def __init__(self, timeCol="created", idCol="listing_id", valueCol="price", rows=7, prefix="feature_"):
+    def __init__(self, timeCol="created", idCol="listing_id", valueCol="price", rows=7, prefix="feature_",
+                 function="mean", minPeriods=1, fill=None):
         super().__init__()
-        self._setDefault(timeCol="created", idCol="listing_id", valueCol="price", rows=7, prefix="feature_")
-        self._configure(timeCol=timeCol, idCol=idCol, valueCol=valueCol, rows=rows, prefix=prefix)
+        self._setDefault(timeCol="created", idCol="listing_id", valueCol="price", rows=7, prefix="feature_",
+                         function="mean", minPeriods=1)
+        self._configure(timeCol=timeCol, idCol=idCol, valueCol=valueCol, rows=rows, prefix=prefix,
+                        function=function, minPeriods=minPeriods, fill=fill)
 
     def _fit(self, df: DataFrame) -> "RollingHistoryModel":
         t, i, v = self._get("timeCol"), self._get("idCol"), self._get("valueCol")
         timed = df.select(i, v, _as_time(df, t).alias("_t")).where(F.col("_t").isNotNull())
-        rolled = rolling_rows_mean(timed, "_t", i, v, self._get("rows"), "_roll")
+        if self.isDefined(self.fill):
+            timed = timed.withColumn(v, F.coalesce(F.col(v), F.lit(self._get("fill"))))
+        rolled = rolling_rows_stat(timed, "_t", i, v, self._get("rows"), "_roll", self._get("function"),
+                                   self._get("minPeriods"))
         model = RollingHistoryModel()
         self._copyValues(model)
         model.rolls = materialize(rolled.select(i, "_t", "_roll").where(F.col("_roll").isNotNull()), "rolls")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.functions import parse_timestamp
 from abode.operators.temporal import (
-    asof_lookup, forward_fill, ordered_series, rolling_rows_mean, trailing_mean,
+    asof_lookup, forward_fill, ordered_series, rolling_rows_stat, trailing_stat,
 )
 from abode.plans.common import distinct_listings, fit_rows, probe_rows
 
@@ -26,14 +26,14 @@ def _timed_fit(spark: SparkSession, root: str) -> DataFrame:
 def rolling_price_mean(spark: SparkSession, root: str) -> DataFrame:
     """Training listings: mean price over the row and the six before it in time order."""
     fit = _timed_fit(spark, root)
-    out = rolling_rows_mean(fit, "created_ts", "listing_id", "price", ROLL_ROWS, "price_rollup_7")
+    out = rolling_rows_stat(fit, "created_ts", "listing_id", "price", ROLL_ROWS, "price_rollup_7")
     return out.select("listing_id", "created_ts", "price_rollup_7")
 
 
 def rolling_price_mean_time(spark: SparkSession, root: str) -> DataFrame:
     """Training listings: mean price over training listings in (t - 7 days, t]."""
     fit = _timed_fit(spark, root)
-    out = trailing_mean(fit, fit, "created_ts", "listing_id", "price", "7 days", True,
+    out = trailing_stat(fit, fit, "created_ts", "listing_id", "price", "7 days", True,
                         "price_mean_7d", "price_rows_7d")
     return out.select("listing_id", "created_ts", "price_mean_7d", "price_rows_7d")
 
@@ -42,7 +42,7 @@ def trailing_day_price_mean(spark: SparkSession, root: str) -> DataFrame:
     """Holdout listings: mean price of training listings in (t - 1 day, t)."""
     fit = _timed_fit(spark, root)
     probe = _timed(probe_rows(spark, root, ["created"])).select("listing_id", "created_ts")
-    out = trailing_mean(fit, probe, "created_ts", "listing_id", "price", "1 day", False,
+    out = trailing_stat(fit, probe, "created_ts", "listing_id", "price", "1 day", False,
                         "trailing_price_mean", "trailing_rows")
     return out.select("listing_id", "trailing_price_mean", "trailing_rows")
 

@@ -61,22 +61,29 @@ def _bytes(text: str) -> int:
 # Upper bound on partitions of one shuffle (the count must fit a Java int, and
 # millions of tasks per stage stop paying off).
 MAX_PARTITIONS = 1_000_000
+# Rows in a shuffle take up to this many times the size of their compressed files.
+STORED_GROWTH = 8
 
 
 def partitions_for(df) -> int:
     """How many partitions to cut ``df`` into for a shuffle whose partitions
     Spark cannot split later (such as range partitioning).
 
-    Catalyst's size estimate of the plan divided by the session's advisory
+    The size of the plan divided by the session's advisory
     partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), and
     never fewer than the shuffle partition count, so each partition stays a
-    bounded size however large the input grows.
+    bounded size however large the input grows. Catalyst multiplies the sizes
+    of joined tables, so its estimate counts only up to a few times the size of
+    the stored tables that the plan reads.
     """
     spark = df.sparkSession
     target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     floor = shuffle_partitions(spark)
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        plan = df._jdf.queryExecution().optimizedPlan()
+        leaves = plan.collectLeaves()
+        stored = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+        size = min(int(str(plan.stats().sizeInBytes())), STORED_GROWTH * stored)
     except Exception:  # no estimate available: fall back to the floor
         return floor
     unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str((1 << 63) - 1)))

@@ -10,7 +10,7 @@ from abode.operators.groups import apply_group_stats, fit_group_stats
 from abode.operators.joins import overlay_update
 from abode.operators.profile import describe, histogram, tag_counts
 from abode.operators.spatial import neighbor_means
-from abode.operators.temporal import rolling_rows_mean, trailing_mean
+from abode.operators.temporal import rolling_rows_stat, trailing_stat
 from abode.plans.stages import RollingHistory
 
 FIT = [
@@ -93,7 +93,7 @@ def test_rolling_history_counts_rows(frames):
 def test_two_row_rolling_mean(frames):
     fit, _ = frames
     timed = fit.withColumn("ts", F.to_timestamp_ntz("created"))
-    got = by_id(rolling_rows_mean(timed, "ts", "id", "price", 2, "r"), "r")
+    got = by_id(rolling_rows_stat(timed, "ts", "id", "price", 2, "r"), "r")
     assert [got[i] for i in range(1, 7)] == [1000.0, 1500.0, 2500.0, 3500.0, 7000.0, 11000.0]
 
 
@@ -101,7 +101,7 @@ def test_trailing_day_is_open_at_both_ends(frames):
     fit, probe = frames
     f = fit.withColumn("ts", F.to_timestamp_ntz("created"))
     p = probe.withColumn("ts", F.to_timestamp_ntz("created"))
-    out = trailing_mean(f, p, "ts", "id", "price", "1 day", False, "m", "n")
+    out = trailing_stat(f, p, "ts", "id", "price", "1 day", False, "m", "n")
     got = {r["id"]: (r["m"], r["n"]) for r in out.collect()}
     assert got == {7: (None, 0), 8: (2000.0, 1), 9: (10000.0, 1)}
 

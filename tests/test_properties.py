@@ -125,13 +125,13 @@ def test_lookup_join_with_dotted_column_names(spark):
 
 
 def test_scans_handle_empty_inputs(spark):
-    from abode.operators.temporal import asof_lookup, rolling_rows_mean, trailing_mean
+    from abode.operators.temporal import asof_lookup, rolling_rows_stat, trailing_stat
 
     empty = spark.createDataFrame([], "id long, t timestamp_ntz, v long")
     probe = spark.sql("SELECT 1L AS id, TIMESTAMP_NTZ'2024-04-01 00:00:00' AS t")
     assert ordered_series(empty, "t", "id").count() == 0
-    assert rolling_rows_mean(empty, "t", "id", "v", 7, "m").count() == 0
-    got = trailing_mean(empty, probe, "t", "id", "v", "1 day", False, "m", "n").collect()
+    assert rolling_rows_stat(empty, "t", "id", "v", 7, "m").count() == 0
+    got = trailing_stat(empty, probe, "t", "id", "v", "1 day", False, "m", "n").collect()
     assert [(r.id, r.m, r.n) for r in got] == [(1, None, 0)]
     got = asof_lookup(probe, empty, "t", "id", ["v"]).collect()
     assert [(r.id, r.v) for r in got] == [(1, None)]
