@@ -230,3 +230,19 @@ def test_toxicity_of_held_out_text():
     scores = toxicity.score_texts(toxicity.train(texts[:240], toxic[:240], steps=150), texts[240:] + [None, ""])
     assert ((scores[:60] >= 0.5) == np.array(toxic[240:], bool)).mean() > 0.9
     assert ((scores >= 0) & (scores <= 1)).all() and scores[60] == scores[61]
+
+
+def test_toxicity_learned_from_few_toxic_texts():
+    """Made-up words; eight toxic ones among 40 toxic and 260 clean texts."""
+    rng = random.Random(9)
+    marks = [f"zug{x}lat" for x in "bdfgklmn"]
+    toxic = [int(i % 15 < 2) for i in range(600)]
+    texts = [prose(rng, 60).replace(" ", f" {rng.choice(marks)} {rng.choice(marks)} ", 1) if y else prose(rng, 60) for y in toxic]
+    found = toxicity.score_texts(toxicity.train(texts[:300], toxic[:300], steps=200), texts[300:]) >= 0.5
+    truth = np.array(toxic[300:], bool)
+    assert found[truth].mean() > 0.9 and found[~truth].mean() < 0.05
+
+
+def test_a_word_that_follows_itself_counts_once():
+    ids, counts, words = toxicity.words_of(["a a a b", "b b", None, "a"])
+    assert [words[i] for i in ids] == [b"a", b"b", b"b", b"a"] and counts.tolist() == [2, 1, 0, 1]
