@@ -9,7 +9,7 @@ a marker. No step runs a window over the whole series in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from abode.operators.scan import INTEGERS, running_scan
 
@@ -101,6 +101,26 @@ def rolling_rows_stat(
     return joined.withColumns(added).select(*[c for c in df.columns if c not in added], *added)
 
 
+# Rows per partition of a row-frame window.
+FRAME_BLOCK = 4_096
+
+
+def rolling_frames(df: DataFrame, ts: str, id_col: str, rows: int, aggregates: dict[str, Column]) -> DataFrame:
+    """Add any aggregates over each row and the ``rows - 1`` rows before it in
+    ``(ts, id)`` order (fewer at the start).
+
+    The ordered rows are cut into blocks, each with a copy of the last rows of
+    the block before it, so that the window runs in many tasks of bounded size.
+    """
+    size = max(FRAME_BLOCK, rows)
+    block = lambda ahead: F.floor((F.col("_seq") - 1 + ahead) / size)
+    placed = running_scan(df, [ts, id_col]).withColumn("_own", block(0)).withColumn(
+        "_block", F.explode(F.array_distinct(F.array(F.col("_own"), block(rows - 1)))))
+    frame = Window.partitionBy("_block").orderBy("_seq").rowsBetween(1 - rows, 0)
+    framed = placed.withColumns({name: a.over(frame) for name, a in aggregates.items()})
+    return framed.where(F.col("_own") == F.col("_block")).drop("_seq", "_own", "_block")
+
+
 def window_sums(
     fit: DataFrame,
     probe: DataFrame,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from abode.functions import (
     AMENITY_PATTERNS, holdout_flag, interest_code, keyword_flag, one_hot,
     parse_timestamp, safe_divide, template_column,
 )
 from abode.plans.common import distinct_listings
-from abode.plans.stages import KeepFeatures
+from abode.plans.stages import KeepFeatures, MappedFeature, register_mapper
 
 
 def encode_interest(spark: SparkSession, root: str) -> DataFrame:
@@ -109,3 +111,18 @@ def created_parts(spark: SparkSession, root: str) -> DataFrame:
         F.month(ts).cast("int").alias("feature_time_month"),
         F.dayofmonth(ts).cast("int").alias("feature_time_day"),
     )
+
+
+def word_count(text: Column) -> Column:
+    """Words of a text: runs of characters other than space, tab and line breaks."""
+    return F.regexp_count(text, F.lit(r"[^ \t\n\r]+"))
+
+
+def text_richness_features(spark: SparkSession, root: str, function: Callable[[Column], Column] = word_count) -> DataFrame:
+    """A caller's own function of one column, by default the word count, applied
+    to every text column of the listings. Outputs are named after the column
+    and the function."""
+    texts = ["description", "display_address", "street_address"]
+    register_mapper(function.__name__, function)
+    mapped = MappedFeature(texts, function.__name__).transform(distinct_listings(spark, root, texts))
+    return mapped.drop(*texts)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.functions import AMENITY_PATTERNS, CLASSES, interest_code, keyword_flag
-from abode.operators.profile import describe, histogram, rows_at_max, tag_counts, top_k
+from abode.operators.joins import lookup_join
+from abode.operators.profile import describe, drift, histogram, rows_at_max, tag_counts, top_k, usual_ranges
 from abode.plans.common import distinct_listings, distinct_new_listings, labelled
 from abode.session import materialize
 
@@ -177,3 +178,35 @@ def manager_activity(spark: SparkSession, root: str) -> DataFrame:
         F.when(n_weeks > 0, F.col("timed_listings") / n_weeks).alias("listings_per_week"),
         F.when(F.col("_labelled") > 0, F.col("_high") / F.col("_labelled")).alias("high_share"),
     )
+
+
+def listing_price_outliers(spark: SparkSession, root: str, min_count: int = 10, factor: float = 4.0) -> DataFrame:
+    """Distinct listings whose price per bedroom is a junk price by both their
+    building's and their manager's usual range: under the first quartile
+    divided by ``factor``, or over the third times ``factor``. Studios count as
+    one bedroom. Managers, and buildings, with fewer than ``min_count`` priced
+    listings share one range."""
+    rooms = F.when(F.col("bedrooms") < 1, F.lit(1)).otherwise(F.col("bedrooms"))
+    rows = materialize(distinct_listings(spark, root, ["price", "bedrooms", "manager_id", "building_id"]).withColumn(
+        "price_per_bedroom", F.col("price") / rooms), "room-prices")
+    ranges = materialize(usual_ranges(rows, ["building_id", "manager_id"], "price_per_bedroom", min_count), "usual-ranges")
+    out, far = rows, F.lit(True)
+    for name in ("building", "manager"):
+        own = ranges.where(F.col("key_name") == f"{name}_id")
+        shared = own.where(F.col("key").isNull()).agg(F.struct(F.max("q1").alias("q1"), F.max("q3").alias("q3"))).scalar()
+        lookup = own.where(F.col("key").isNotNull()).select(F.col("key").alias(f"{name}_id"), "q1", "q3", "support")
+        out = lookup_join(out, lookup, f"{name}_id", weight="support").withColumns({
+            f"{name}_{q}": F.coalesce(F.col(q), shared.getField(q)) for q in ("q1", "q3")}).drop("q1", "q3", "support")
+        far &= (F.col("price_per_bedroom") < F.col(f"{name}_q1") / factor) | (F.col("price_per_bedroom") > F.col(f"{name}_q3") * factor)
+    return out.where(far).select("listing_id", "price", "bedrooms", "price_per_bedroom",
+                                 "building_q1", "building_q3", "manager_q1", "manager_q3")
+
+
+def scoring_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, how unlabelled listings differ from the labelled ones: missing
+    values, unseen values and the gap between the distributions."""
+    numeric, text = ["bathrooms", "bedrooms", "price", "latitude", "longitude"], ["manager_id", "building_id"]
+    lengths = {f"{c}_len": F.when(F.col(c).isNotNull(), F.size(c)) for c in ("photos", "features")}
+    read = [*numeric, *text, "photos", "features"]
+    old, new = (of(spark, root, read).withColumns(lengths) for of in (distinct_listings, distinct_new_listings))
+    return drift(old, new, numeric + list(lengths), text)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.functions import parse_timestamp
 from abode.operators.temporal import (
-    asof_lookup, forward_fill, ordered_series, rolling_rows_stat, trailing_stat,
+    asof_lookup, forward_fill, ordered_series, rolling_frames, rolling_rows_stat, trailing_stat,
 )
 from abode.plans.common import distinct_listings, fit_rows, probe_rows
 
@@ -30,6 +30,28 @@ def rolling_price_mean(spark: SparkSession, root: str) -> DataFrame:
     return out.select("listing_id", "created_ts", "price_rollup_7")
 
 
+def rolling_price_band(spark: SparkSession, root: str, min_periods: int = 5) -> DataFrame:
+    """All listings with a posting time: how prices spread over the listing and
+    the six before it, NULL until ``min_periods`` of them are known. The filled
+    mean counts a missing price as 0 and needs as many rows instead."""
+    rows = _timed(distinct_listings(spark, root, ["created", "price"])).where(F.col("created_ts").isNotNull())
+    price = F.col("price")
+    framed = rolling_frames(rows.select("listing_id", "created_ts", "price"), "created_ts", "listing_id", ROLL_ROWS, {
+        "price_count_7": F.count(price), "_sum": F.sum(price), "_min": F.min(price), "_max": F.max(price),
+        "_std": F.stddev_samp(price), "_var": F.var_samp(price), "_prices": F.collect_list(price),
+        "_rows": F.count(F.lit(1)), "_filled": F.avg(F.coalesce(price, F.lit(0))),
+    })
+    ordered, n = F.sort_array("_prices"), F.size("_prices")
+    middle = lambda i: F.get(ordered, F.floor(i).cast("int")).cast("double")
+    stats = {"sum": F.col("_sum").cast("double"), "min": F.col("_min"), "max": F.col("_max"),
+             "median": (middle((n - 1) / 2) + middle(n / 2)) / 2, "std": F.col("_std"), "var": F.col("_var")}
+    return framed.select(
+        "listing_id", "created_ts", "price_count_7",
+        *[F.when(F.col("price_count_7") >= min_periods, c).alias(f"price_{name}_7") for name, c in stats.items()],
+        F.when(F.col("_rows") >= min_periods, F.col("_filled")).alias("price_mean_filled_7"),
+    )
+
+
 def rolling_price_mean_time(spark: SparkSession, root: str) -> DataFrame:
     """Training listings: mean price over training listings in (t - 7 days, t]."""
     fit = _timed_fit(spark, root)
