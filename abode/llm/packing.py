@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,15 +33,31 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # Contractions, then runs of letters, digits or signs with the space before
 # them, then white space.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Looking ahead after white space takes a step back for each character, and
+# tiktoken fails above a million of them. Runs this long are encoded apart.
+# Unlike Python, the pattern does not count \x1c to \x1f as white space.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def tokenizer(path: str, pattern: str = _PATTERN) -> tiktoken.Encoding:
     """The byte-level BPE encoding of a rank file. Special tokens' names in a
     text are ordinary text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The token ids of a text of any length, by the rank file ``path``."""
+    encoding, ids, start = tokenizer(path), [], 0
+    for run in _LONG_BLANK.finditer(text) if len(text) >= 100_000 else ():
+        # The last blank before other text goes with that text.
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : run.start()])
+        ids += tokenizer(path, r"\s+").encode_ordinary(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
 
 
 def cost(tokens):
@@ -131,11 +148,11 @@ def pack_documents(docs: DataFrame, size: int = SEQUENCE, vocabulary: str | None
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
         packer, pieces = Packer(size, TaskContext.get().partitionId() << 32), []
         for b in slices(batches, "text", 1 << 20):
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], np.uint32)
+                ids = np.array([*encode(text or "", path), END_ID], np.uint32)
                 pieces += packer.add(doc_id, ids)
             yield batch(pieces)
             pieces = []

@@ -133,6 +133,14 @@ def test_packing_keeps_every_id_once_and_fills_sequences(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_takes_any_run_of_white_space(spark):
+    encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding.encode_special_tokens = True
+    text = "a \x1c" + " " * 1_200_000 + "b" + "\n" * 100_000 + "c\x1f" + "\u3000 " * 60_000
+    rows = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert [x for r in rows for x in r.ids] == encoding.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_assignment_balances_cost():
     placed, over = packing.assign([600, 500, 400, 300, 200, 48], [1024, 1024])
     assert not over and sum(p[2] for p in placed) == 2048
