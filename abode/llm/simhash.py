@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from abode.llm.common import key_runs, read_table, store
+from abode.llm.common import key_runs, keyed, read_table, store
 from abode.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -48,15 +48,16 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The integer columns ``ids`` and ``fp``, the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             fps = np.array([fingerprint(t.as_py(), words) for t in b["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*(b[c] for c in ids), pa.array(fps.view(np.int64))], [*ids, "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    whole = [F.col(c).cast("long") for c in ids]
+    return docs.select(*whole, F.col("text").cast("string")).mapInArrow(run, ", ".join(f"{c} long" for c in [*ids, "fp"]))
 
 
 def linked(fps: np.ndarray, radius: int) -> np.ndarray:
@@ -162,7 +163,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the
-    smallest ``doc_id``. Rows without a ``doc_id`` stay."""
-    extra = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each near-duplicate group, the one with the
+    smallest ``doc_id``; a row without one comes first.
+
+    Rows are told apart by id and text (see ``keyed``), so copies that share an
+    id or have none are dropped too, and different texts under one id stay.
+    """
+    key = ["row_id", "row_text"]
+    prints = fingerprints(keyed(docs, "text"), ids=tuple(key))
+    distinct = store(prints.groupBy("fp").agg(F.min(F.struct(*key)).alias("first")), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct.select("fp", F.col("fp").alias("rep"))))
+    named = distinct.join(groups, distinct.fp == groups.node, "left").select(F.coalesce("component", "fp").alias("group"), "first")
+    kept = store(named.groupBy("group").agg(F.min("first").alias("first")).select("first.*"), "kept-rows")
+    return keyed(docs, F.struct("*").alias("row")).dropDuplicates(key).join(kept, key).select("row.*")

@@ -113,6 +113,16 @@ def test_simhash_groups_equal_all_pairs(spark, docs, texts, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    """Made-up texts: copies that share an id, have none, or have their own."""
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 150) for _ in range(4))
+    rows = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (7, b), (3, c), (3, d), (4, d)], "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(rows)
+    assert sorted(r.text for r in kept.collect()) == sorted([a, b, c, d])
+    assert sorted(r.text for r in suffixes.drop_repeated_passages(kept).collect()) == sorted([a, b, c, d])
+
+
 def test_packing_keeps_every_id_once_and_fills_sequences(docs, texts, empty):
     encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_documents(docs).collect()
