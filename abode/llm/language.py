@@ -158,6 +158,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Keep documents whose language is recognised with at least ``min_score``."""
-    found = languages_of(docs, fit(docs))
+    """Keep documents whose language is recognised with at least ``min_score``.
+
+    If no document to learn from has a ``lang``, no language can be recognised;
+    then only null texts and texts without a letter are dropped.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = languages_of(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")

@@ -237,6 +237,8 @@ def test_languages_of_held_out_text(spark, empty):
     found = language.languages_of(spark.createDataFrame(rows, "doc_id long, text string"), model).select("row.doc_id", "lang_pred").collect()
     assert dict(found) == {1: "xx", 2: "yy", 3: "und", 4: "und", 5: "und"}
     assert language.drop_unidentified(empty).count() == 0
+    unlabelled = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.drop_unidentified(unlabelled).collect()) == [1, 2]
 
 
 def test_toxicity_of_held_out_text():
