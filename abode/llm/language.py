@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,12 +117,25 @@ def probabilities(model: LanguageModel, texts: list[bytes], block: int = 1024) -
     return total / np.maximum(1, [[len(t)] for t in texts])
 
 
-def sample(docs: DataFrame, label: Column, size: int, chars: int) -> tuple[list[str], list]:
-    """Texts and labels of ``size`` documents a label, picked by a hash of their
-    id, and of each text up to ``chars`` characters from a place picked likewise."""
+def picks(docs: DataFrame, label: Column, size: int, labels: tuple = ()) -> DataFrame:
+    """``doc_id`` and ``label`` of ``size`` documents a label, picked by a hash of their id.
+
+    Give the ``labels`` for a size of a thousand or more. Each is then picked on
+    its own and every task cuts its rows first; for a window Spark does that
+    only below a thousand, and sorts all rows of a label in one task above.
+    """
     rows = docs.select("doc_id", label.alias("label")).where("label is not null")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select("doc_id", "label")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if labels:
+        return reduce(DataFrame.union, [rows.where(F.col("label") == x).orderBy(*order).limit(size) for x in labels])
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id", "label")
+
+
+def sample(docs: DataFrame, label: Column, size: int, chars: int, labels: tuple = ()) -> tuple[list[str], list]:
+    """Texts and labels of the documents that ``picks`` finds, and of each text
+    up to ``chars`` characters from a place picked by a hash of the id."""
+    picked = picks(docs, label, size, labels)
     room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     texts = docs.select("doc_id", F.col("text").substr((F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(chars)).alias("text"))
     got = texts.where("text is not null").join(picked, "doc_id").orderBy("doc_id", "text").select("text", "label").collect()

@@ -242,7 +242,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on labelled documents that are not held out. Labels other than 0
     and 1 are left out; if one of the two is missing, the model stays untrained."""
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(*sample(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"), SAMPLE_DOCS, SAMPLE_CHARS))
+    return train(*sample(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"), SAMPLE_DOCS, SAMPLE_CHARS, (0, 1)))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -266,3 +267,11 @@ def test_toxicity_learned_from_few_toxic_texts():
 def test_a_word_that_follows_itself_counts_once():
     ids, counts, words = toxicity.words_of(["a a a b", "b b", None, "a"])
     assert [words[i] for i in ids] == [b"a", b"b", b"b", b"a"] and counts.tolist() == [2, 1, 0, 1]
+
+
+def test_toxicity_sample_is_cut_before_the_shuffle(spark):
+    rows = spark.range(9000).selectExpr("id as doc_id", "id % 2 as toxic").repartition(4)
+    one, other = language.picks(rows, F.col("toxic"), toxicity.SAMPLE_DOCS, (0, 1)), language.picks(rows, F.col("toxic"), toxicity.SAMPLE_DOCS)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+    assert sorted(one.collect()) == sorted(other.collect())
