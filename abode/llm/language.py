@@ -132,12 +132,14 @@ def picks(docs: DataFrame, label: Column, size: int, labels: tuple = ()) -> Data
     return rows.withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id", "label")
 
 
-def sample(docs: DataFrame, label: Column, size: int, chars: int, labels: tuple = ()) -> tuple[list[str], list]:
-    """Texts and labels of the documents that ``picks`` finds, and of each text
-    up to ``chars`` characters from a place picked by a hash of the id."""
+def sample(docs: DataFrame, label: Column, size: int, chars: int | None = None, labels: tuple = ()) -> tuple[list[str], list]:
+    """Texts and labels of the documents that ``picks`` finds. Texts are whole, or
+    with ``chars`` up to that many characters from a place picked by a hash of the id."""
     picked = picks(docs, label, size, labels)
-    room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-    texts = docs.select("doc_id", F.col("text").substr((F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(chars)).alias("text"))
+    texts = docs.select("doc_id", "text")
+    if chars is not None:
+        room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+        texts = docs.select("doc_id", F.col("text").substr((F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(chars)).alias("text"))
     got = texts.where("text is not null").join(picked, "doc_id").orderBy("doc_id", "text").select("text", "label").collect()
     return [r.text for r in got], [r.label for r in got]
 

@@ -30,9 +30,9 @@ WORD_ROWS = 1 << 16
 # Rarer words in the sample get no vector of their own, only their trigrams'.
 MIN_TEXTS = 5
 TRIGRAM_ROWS = 1 << 12
-# The training sample: documents a label, and characters of each.
+# The training sample: documents a label. Each is read whole, since a single
+# insult anywhere makes a long text toxic.
 SAMPLE_DOCS = 3_000
-SAMPLE_CHARS = 2_000
 STEPS = 400
 # Words lean this much to a label by chance alone, in standard deviations.
 CHANCE = 3.0
@@ -242,7 +242,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on labelled documents that are not held out. Labels other than 0
     and 1 are left out; if one of the two is missing, the model stays untrained."""
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(*sample(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"), SAMPLE_DOCS, SAMPLE_CHARS, (0, 1)))
+    return train(*sample(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"), SAMPLE_DOCS, labels=(0, 1)))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

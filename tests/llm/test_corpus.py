@@ -275,3 +275,11 @@ def test_toxicity_sample_is_cut_before_the_shuffle(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
     assert sorted(one.collect()) == sorted(other.collect())
+
+
+def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
+    texts = [prose(random.Random(i), 2000) for i in range(10, 14)]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: texts)
+    learned = toxicity.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic"))
+    assert learned and set(learned) <= set(texts)
