@@ -189,7 +189,8 @@ def test_top_k_equals_a_full_scan(spark):
     table = {i: rng.integers(-3, 4, 5).astype(float).tolist() for i in range(300)} | {300: [0.0] * 5, 301: [2.0**40] * 5}
     rows = spark.createDataFrame(list(table.items()), "vec_id long, vector array<double>")
     got = {}
-    for r in topk.nearest(rows.where("vec_id % 50 = 0"), rows, 7).orderBy("query_id", "rank").collect():
+    queries = rows.where("vec_id % 50 = 0").union(rows.where("vec_id = 50"))
+    for r in topk.nearest(queries, rows, 7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.score, r.vec_id))
     for q, found in got.items():
         scores = [(-sum(int(a) * int(b) for a, b in zip(table[q], v)), i) for i, v in table.items() if i != q]
