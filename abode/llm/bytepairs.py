@@ -1,16 +1,17 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
-An automaton finds the longest token that starts at each byte of a piece of
-text. Tokens are then laid end to end, longest first. Two neighbours may stand
-side by side only if the merges leave them apart; where no token fits, the last
-one gives way to a shorter one. Only one row of such tokens exists, the one that
-merging byte pairs by rank ends with.
+A trie of the vocabulary finds the longest token that starts at a byte. Such
+tokens are laid end to end. Two may stand side by side only if merging their
+bytes leaves them apart; where no token fits, the last one gives way to a
+shorter one. Only one row of such tokens exists, the one that merging byte pairs
+by rank ends with.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,65 +32,77 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SHORT, _REMEMBERED_PIECES = 64, 400_000
 
 
+def tokens_of(ranks: dict[bytes, int]) -> list[bytes | None]:
+    """The bytes of each token id."""
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 class PieceCodec(dict):
     """Maps pieces of text to their token ids, as little-endian unsigned 32-bit
     integers. Short pieces are remembered."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.ranks, self.tokens = ranks, tokens_of(ranks)
         self.finder = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.finder.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.finder.make_automaton()
+        # For every beginning of a token, the longest token it starts with.
+        self.heads: dict[str, int] = {}
+        for token in ranks:
+            text, head = token.decode("latin-1"), -1
+            self.finder.add_word(text, True)
+            for n in range(1, len(text) + 1):
+                head = ranks.get(token[:n], head)
+                self.heads[text[:n]] = head
+        self.reach = max(map(len, ranks))
+        self.shorter = {rank: self.heads.get(token[:-1].decode("latin-1"), -1) for token, rank in ranks.items()}
         self.apart = Neighbours(self)
-        self.prefixes: dict[int, int] = {}
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        # A piece that is a token needs no merges.
-        ids = [self.ranks[data]] if data in self.ranks else self.backtrack(data)
-        packed = np.array(ids, "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            data = piece.encode()
+            # A piece that is a token needs no merges.
+            ids = [self.ranks[data]] if data in self.ranks else self.backtrack(data)
+            packed = np.array(ids, "<u4").tobytes()
         if len(piece) <= _SHORT:
             if len(self) >= _REMEMBERED_PIECES:
+                # Pieces in use move on from the older half; the rest are forgotten.
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
 
     def backtrack(self, data: bytes) -> list[int]:
         """The token ids of a piece that is not itself a token."""
-        length, tokens, apart = len(data), self.tokens, self.apart
-        longest = [-1] * length
-        for end, (rank, size) in self.finder.iter(data.decode("latin-1")):
-            # Ends ascend, so the longest token from a byte is the last one found.
-            longest[end + 1 - size] = rank
+        text, length, tokens, shorter, apart = data.decode("latin-1"), len(data), self.tokens, self.shorter, self.apart
+        # The longest token yet to be tried at each byte reached; -1 where none is
+        # left. That holds for good, so each token is tried once at each place.
+        best: dict[int, int] = {}
         ids, at, last = [], 0, -1
         while at < length:
-            # A byte that no token leads on from is left at -1 for good, so each
-            # token is tried once at each place.
-            token = longest[at]
+            token = best.get(at)
+            if token is None:
+                ahead = text[at : at + self.reach]
+                token = self.heads.get(ahead[: self.finder.longest_prefix(ahead)], -1)
             while token >= 0:
                 end = at + len(tokens[token])
-                if (end == length or longest[end] >= 0) and (last < 0 or apart[last, token]):
+                if best.get(end, 0) >= 0 and (last < 0 or apart[last, token]):
                     break
-                token = self.shorter(token)
-            longest[at] = token
+                token = shorter[token]
+            best[at] = token
             if token >= 0:
                 ids.append(token)
-                at = end
+                at, last = end, token
             elif ids:
                 at -= len(tokens[ids.pop()])
+                last = ids[-1] if ids else -1
             else:
                 raise ValueError("the vocabulary lacks single bytes")
-            last = ids[-1] if ids else -1
         return ids
 
-    def shorter(self, token: int) -> int:
-        """The longest other token that ``token`` begins with, or -1."""
-        if token not in self.prefixes:
-            data = self.tokens[token]
-            self.prefixes[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), -1)
-        return self.prefixes[token]
-
     def merge(self, data: bytes) -> list[int]:
         """Merge neighbours by rank until none can be, the leftmost of equals first."""
         parts, none = [data[i : i + 1] for i in range(len(data))], float("inf")
@@ -134,10 +147,14 @@ class Splitter:
             ranges = zip(points[np.append(0, cuts + 1)], points[np.append(cuts, -1)])
             exact = exact.replace(name, "".join(rf"\U{a:08x}-\U{b:08x}" for a, b in ranges).join("[]"))
         self.plain, self.exact = regex.compile(PATTERN), regex.compile(exact, regex.V1)
+        # The built-in module is faster, and enough for ASCII texts.
+        ascii_only = PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\t-\r A-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
+        self.ascii = re.compile(ascii_only.replace(r"\s", r"[\t-\r ]").replace(r"\S", r"[^\t-\r ]"))
 
     def __call__(self, text: str) -> list[str]:
-        exact = not text.isascii() and not self.disputed.isdisjoint(text)
-        return (self.exact if exact else self.plain).findall(text)
+        if text.isascii():
+            return self.ascii.findall(text)
+        return (self.plain if self.disputed.isdisjoint(text) else self.exact).findall(text)
 
 
 @lru_cache(maxsize=1)
@@ -145,11 +162,20 @@ def _splitter() -> Splitter:
     return Splitter()
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file: lines of a token in base 64 and its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=1)
 def codec(path: str) -> PieceCodec:
-    """The codec of a rank file: lines of a token in base 64 and its rank."""
-    with open(path, "rb") as lines:
-        return PieceCodec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return PieceCodec(read_ranks(path))
+
+
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> list[bytes | None]:
+    return tokens_of(read_ranks(path))
 
 
 def _path(vocabulary: str | None) -> str:
@@ -169,7 +195,7 @@ def encode_bytes(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = _splitter(), codec(_path(vocabulary))
         for b in slices(batches, "text", 1 << 20):
-            ids = [b"".join([known[p] for p in split(t)]) if t else b"" for t in b["text"].to_pylist()]
+            ids = [b"".join(map(known.__getitem__, split(t))) if t else b"" for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
@@ -180,9 +206,9 @@ def decode_bytes(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
     ids stay null; an id that the vocabulary lacks is an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = codec(_path(vocabulary)).tokens
+        tokens = _tokens(_path(vocabulary)).__getitem__
         for b in slices(batches, "ids", 1 << 20):
-            texts = [None if i is None else b"".join([tokens[k] for k in np.frombuffer(i, "<u4").tolist()]) for i in b["ids"].to_pylist()]
+            texts = [None if i is None else b"".join(map(tokens, np.frombuffer(i, "<u4").tolist())) for i in b["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
