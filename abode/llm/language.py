@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from abode.llm.common import held_out, read_table, row_shape, slices
 UNKNOWN = "und"
 STATE = 12
 SEGMENT = 128
-# The training sample: documents a language, and characters of each.
+# The training sample: documents a language, each read whole.
 SAMPLE_DOCS = 400
-SAMPLE_CHARS = 1_000
+# So many times the documents wanted are expected to pass the cut by hash.
+_SPARE = 4
 STEPS = 300
 # A text is rejected when no language reaches this mean probability.
 MIN_SCORE = 0.35
@@ -46,21 +46,19 @@ class LanguageModel:
 
 def segments(text: bytes, length: int = SEGMENT) -> np.ndarray:
     """The bytes of a text in rows of ``length``, the last one padded."""
-    rows = np.full((-(-len(text) // length), length), _PAD, np.int64)
+    rows = np.full((-(-len(text) // length), length), _PAD, np.int16)
     rows.ravel()[: len(text)] = np.frombuffer(text, np.uint8)
     return rows
 
 
 def train(texts: list[str], languages: list[str], steps: int = STEPS, seed: int = 7) -> LanguageModel:
-    """Fit the network to labelled texts, every language weighted alike."""
+    """Fit the network to labelled texts. Every language weighs alike, and so
+    does every text of one, whatever its length."""
     rng, names, length, batch = np.random.default_rng(seed), sorted(set(languages)), 48, 96
-    rows, labels = [], []
-    for text, language in zip(texts, languages):
-        s = segments(text.encode(), length)
-        rows.append(s)
-        labels += [names.index(language)] * len(s)
-    data, label = np.concatenate([np.zeros((0, length), np.int64), *rows]), np.array(labels, np.int64)
-    by_label = [x for x in (np.flatnonzero(label == k) for k in range(len(names))) if len(x)]
+    rows = [segments(text.encode(), length) for text in texts]
+    sizes, label = np.array([len(r) for r in rows], np.int64), np.array([names.index(x) for x in languages], np.int64)
+    data, begins = np.concatenate([np.zeros((0, length), np.int16), *rows]), np.cumsum(sizes) - sizes
+    by_label = [x for x in (np.flatnonzero((label == k) & (sizes > 0)) for k in range(len(names))) if len(x)]
     p = {
         "table": rng.normal(0, 0.3, (2, 257, 3 * STATE)).astype(np.float32),
         "weights": rng.normal(0, 0.3, (2, STATE, 3 * STATE)).astype(np.float32),
@@ -72,7 +70,7 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS, seed: int
     for step in range(steps if by_label else 0):
         adam.rate = 0.02 * (1 - 0.9 * step / steps)
         pick = np.concatenate([rng.choice(x, batch // len(by_label) + 1) for x in by_label])
-        ids = data[pick].T
+        ids = data[begins[pick] + (rng.random(len(pick)) * sizes[pick]).astype(np.int64)].T
         both = np.stack([ids, ids[::-1]], axis=1)
         gates = np.stack([p["table"][0][both[:, 0]], p["table"][1][both[:, 1]]], axis=1)
         states, kept = recurrent.forward(gates, p["weights"])
@@ -102,7 +100,7 @@ def probabilities(model: LanguageModel, texts: list[bytes], block: int = 1024) -
     """For each text, the mean over its positions of the language probabilities."""
     parts = [segments(t) for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
-    rows = np.concatenate([np.zeros((0, SEGMENT), np.int64), *parts])
+    rows = np.concatenate([np.zeros((0, SEGMENT), np.int16), *parts])
     total = np.zeros((len(texts), len(model.languages)))
     for a in range(0, len(rows), block):
         ids = np.ascontiguousarray(rows[a : a + block].T)
@@ -117,30 +115,27 @@ def probabilities(model: LanguageModel, texts: list[bytes], block: int = 1024) -
     return total / np.maximum(1, [[len(t)] for t in texts])
 
 
-def picks(docs: DataFrame, label: Column, size: int, labels: tuple = ()) -> DataFrame:
-    """``doc_id`` and ``label`` of ``size`` documents a label, picked by a hash of their id.
+def picks(docs: DataFrame, label: Column, size: int) -> DataFrame:
+    """``doc_id`` and ``label`` of ``size`` documents a label, those whose ids
+    have the smallest hashes.
 
-    Give the ``labels`` for a size of a thousand or more. Each is then picked on
-    its own and every task cuts its rows first; for a window Spark does that
-    only below a thousand, and sorts all rows of a label in one task above.
+    Every task first drops rows whose hash is too large to be among them, by the
+    share of its label's rows that is wanted, so no task ranks a whole label.
     """
-    rows = docs.select("doc_id", label.alias("label")).where("label is not null")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    if labels:
-        return reduce(DataFrame.union, [rows.where(F.col("label") == x).orderBy(*order).limit(size) for x in labels])
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id", "label")
-
-
-def sample(docs: DataFrame, label: Column, size: int, chars: int | None = None, labels: tuple = ()) -> tuple[list[str], list]:
-    """Texts and labels of the documents that ``picks`` finds. Texts are whole, or
-    with ``chars`` up to that many characters from a place picked by a hash of the id."""
-    picked = picks(docs, label, size, labels)
-    texts = docs.select("doc_id", "text")
-    if chars is not None:
-        room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-        texts = docs.select("doc_id", F.col("text").substr((F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int"), F.lit(chars)).alias("text"))
-    got = texts.where("text is not null").join(picked, "doc_id").orderBy("doc_id", "text").select("text", "label").collect()
+    rows = docs.select("doc_id", label.alias("label"), F.xxhash64("doc_id").alias("hash")).where("doc_id is not null and label is not null")
+    # One row a label; each label is a class of the model.
+    share = rows.groupBy("label").agg((F.lit(_SPARE * size) / F.count("*")).alias("share"))
+    near = rows.join(F.broadcast(share), "label").where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash", "doc_id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id", "label")
+
+
+def sample(docs: DataFrame, picked: DataFrame) -> tuple[list[str], list]:
+    """Whole texts and labels of the documents that ``picks`` found. Only their
+    ids travel to the texts, so no other text is moved."""
+    texts = docs.select("doc_id", "text").where("text is not null")
+    got = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label").collect()
+    got.sort(key=lambda r: (r.doc_id, r.text))
     return [r.text for r in got], [r.label for r in got]
 
 
@@ -163,7 +158,7 @@ def languages_of(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def fit(docs: DataFrame) -> LanguageModel:
     """Train on documents that are not held out and whose ``lang`` is known."""
-    return train(*sample(docs.where(~held_out()), F.col("lang"), SAMPLE_DOCS, SAMPLE_CHARS))
+    return train(*sample(docs, picks(docs.where(~held_out()), F.col("lang"), SAMPLE_DOCS)))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from abode.llm import recurrent
 from abode.llm.common import held_out, read_table, slices
-from abode.llm.language import sample
+from abode.llm.language import picks, sample
 
 STATE = 8
 WIDTH = 12
@@ -40,8 +40,8 @@ CHANCE = 3.0
 # speed they memorise the texts of a small sample.
 VECTOR_RATE = 0.2
 
-# ASCII letters in lower case; other ASCII characters part words.
-_WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+# ASCII letters in lower case, and digits; other ASCII characters part words.
+_WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 @dataclass
@@ -53,17 +53,14 @@ class ToxicityModel:
 
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Word numbers of all texts in a row, the words in each text, and the
-    distinct words. A word that follows itself counts once."""
+    distinct words."""
     joined = pa.array([(t or "").encode().translate(_WORD_BYTES).decode() for t in texts], pa.string())
     split = pc.ascii_split_whitespace(joined)
     flat = pc.drop_null(pc.list_flatten(split))
     flat = flat.filter(pc.not_equal(flat, ""))
     counts = np.array([len(x) for x in _nonempty(split)], np.int64)
     coded = flat.dictionary_encode()
-    ids, owner = coded.indices.to_numpy().astype(np.int64), np.repeat(np.arange(len(texts)), counts)
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (owner[1:] != owner[:-1])
-    return ids[new], np.bincount(owner[new], minlength=len(texts)), [w.encode() for w in coded.dictionary.to_pylist()]
+    return coded.indices.to_numpy().astype(np.int64), counts, [w.encode() for w in coded.dictionary.to_pylist()]
 
 
 def _nonempty(split: pa.Array) -> list[np.ndarray]:
@@ -242,7 +239,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on labelled documents that are not held out. Labels other than 0
     and 1 are left out; if one of the two is missing, the model stays untrained."""
     known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(*sample(docs.select("doc_id", "text").join(known, "doc_id"), F.col("toxic"), SAMPLE_DOCS, labels=(0, 1)))
+    present = docs.select("doc_id").join(known, "doc_id")
+    return train(*sample(docs, picks(present, F.col("toxic"), SAMPLE_DOCS)))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

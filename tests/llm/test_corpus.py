@@ -265,17 +265,26 @@ def test_toxicity_learned_from_few_toxic_texts():
     assert found[truth].mean() > 0.9 and found[~truth].mean() < 0.05
 
 
-def test_a_word_that_follows_itself_counts_once():
-    ids, counts, words = toxicity.words_of(["a a a b", "b b", None, "a"])
-    assert [words[i] for i in ids] == [b"a", b"b", b"b", b"a"] and counts.tolist() == [2, 1, 0, 1]
+def test_every_word_is_read():
+    ids, counts, words = toxicity.words_of(["a a a b", "b b", None, "A 42!"])
+    assert [words[i] for i in ids] == [b"a", b"a", b"a", b"b", b"b", b"b", b"a", b"42"] and counts.tolist() == [4, 2, 0, 2]
 
 
-def test_toxicity_sample_is_cut_before_the_shuffle(spark):
-    rows = spark.range(9000).selectExpr("id as doc_id", "id % 2 as toxic").repartition(4)
-    one, other = language.picks(rows, F.col("toxic"), toxicity.SAMPLE_DOCS, (0, 1)), language.picks(rows, F.col("toxic"), toxicity.SAMPLE_DOCS)
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
-    assert sorted(one.collect()) == sorted(other.collect())
+def test_training_documents_have_the_smallest_hashes(spark):
+    """A common, a rare and a missing label; the cut by hash loses none wanted."""
+    rows = spark.range(30_000).selectExpr("id as doc_id", "case when id % 500 = 0 then 'rare' when id % 7 > 0 then 'common' end as label").repartition(4)
+    got = language.picks(rows, F.col("label"), 300).collect()
+    for label, found in (("common", 300), ("rare", 60)):
+        want = [r.doc_id for r in rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(300).collect()]
+        assert sorted(r.doc_id for r in got if r.label == label) == sorted(want) and len(want) == found
+
+
+def test_language_learns_from_whole_texts(spark, monkeypatch):
+    texts = [prose(random.Random(i), 2000) for i in range(10, 14)]
+    docs = spark.createDataFrame([(i, t, "xy"[i % 2]) for i, t in enumerate(texts, 1)], "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "train", lambda texts, languages: texts)
+    learned = language.fit(docs)
+    assert learned and set(learned) <= set(texts)
 
 
 def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
