@@ -139,6 +139,14 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Names of the files in folder ``path`` that hold nothing. Spark's readers
+    pass over them."""
+    fs, hpath = _fs(spark, path)
+    sizes = ((st.getPath().getName(), st.getLen()) for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(name for name, size in sizes if not size and name.endswith(suffix))
+
+
 def new_run(spark: SparkSession, home: str) -> str:
     """A fresh folder under ``home`` for one run's outputs.
 
