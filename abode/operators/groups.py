@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from abode.operators.joins import lookup_join
-from abode.operators.statistics import finish, merge, partials
+from abode.operators.statistics import Statistic, finish, merge, partials
 
 
 @dataclass
@@ -23,12 +23,12 @@ class GroupStatsState:
     min_count: int
     common: DataFrame  # key, one statistic column per value column, support
     fallback: dict  # value column -> pooled statistic over rare rows (or None)
-    fn: str = "mean"
+    fn: str | Statistic = "mean"
 
 
 def fit_group_stats(
     fit: DataFrame, key: str, value_cols: list[str], min_count: int = 10,
-    fallback: bool = True, store=None, fn: str = "mean",
+    fallback: bool = True, store=None, fn: str | Statistic = "mean",
 ) -> GroupStatsState:
     """Learn a statistic (``fn``, see ``statistics``) of ``value_cols`` per group of ``fit``.
 
@@ -75,9 +75,13 @@ def apply_group_stats(df: DataFrame, state: GroupStatsState, prefix: str = "feat
     for v in state.value_cols:
         fb = state.fallback.get(v)
         val = F.col(f"_gs_{v}")
+        kind = joined.schema[f"_gs_{v}"].dataType
+        if not isinstance(kind, T.StructType):
+            kind = T.DoubleType()
         if fb is not None:
-            val = F.coalesce(val, F.lit(float(fb)))
-        out = out.withColumn(names[v], val.cast("double"))
+            constant = F.struct(*map(F.lit, fb)) if isinstance(kind, T.StructType) else F.lit(fb)
+            val = F.coalesce(val, constant.cast(kind))
+        out = out.withColumn(names[v], val.cast(kind))
     return out.drop(*[f"_gs_{v}" for v in state.value_cols])
 
 

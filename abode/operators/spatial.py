@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from abode.operators.joins import lookup_join
-from abode.operators.statistics import finish, merge, partials
+from abode.operators.statistics import Statistic, finish, merge, partials
 
 METRICS = ("chebyshev", "euclidean", "cityblock")
 
@@ -39,7 +39,7 @@ def _clean(c: str) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
-def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str], fn: str = "mean") -> DataFrame:
+def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str], fn: str | Statistic = "mean") -> DataFrame:
     """Fit rows pre-aggregated by exact point: ``_fx``, ``_fy``, ``_rows`` and
     the partial aggregates of ``fn`` per value column. Rows with a NULL or NaN coordinate
     are never anyone's neighbour and are dropped."""
@@ -63,7 +63,7 @@ def neighbor_sums(
     radius: float,
     metric: str = "chebyshev",
     include_colocated: bool = False,
-    fn: str = "mean",
+    fn: str | Statistic = "mean",
 ) -> DataFrame:
     """For each distinct probe point, the partial aggregates of ``value_cols``
     over fit points (from ``fit_points``) with ``distance < radius`` (and
@@ -97,7 +97,7 @@ def neighbor_sums(
     return pairs.groupBy("_px", "_py").agg(*sums).withColumnRenamed("_px", x_col).withColumnRenamed("_py", y_col)
 
 
-def neighbor_stat_name(col: str, metric: str = "chebyshev", fn: str = "mean") -> str:
+def neighbor_stat_name(col: str, metric: str = "chebyshev", fn: str | Statistic = "mean") -> str:
     """Generated feature name of a neighbour statistic."""
     return f"feature_{col}_{fn}_nbr_{metric}"
 
@@ -113,7 +113,7 @@ def neighbor_means(
     include_colocated: bool = False,
     names: dict | None = None,
     count_col: str | None = None,
-    fn: str = "mean",
+    fn: str | Statistic = "mean",
 ) -> DataFrame:
     """Add to every probe row the mean, or another statistic ``fn``, of each
     value column over its neighbours.
@@ -141,7 +141,7 @@ def neighbor_means_from_points(
     include_colocated: bool,
     names: dict,
     count_col: str | None = None,
-    fn: str = "mean",
+    fn: str | Statistic = "mean",
 ) -> DataFrame:
     """``neighbor_means`` against fit points already aggregated by ``fit_points``."""
     sums = neighbor_sums(probe, points, x_col, y_col, value_cols, radius, metric, include_colocated, fn)

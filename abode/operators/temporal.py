@@ -136,6 +136,21 @@ def window_sums(
     such as ``'7 days'``. Returns ``id``, ``_fsum`` (DECIMAL) and ``_fcnt`` for
     probe rows with a time.
     """
+    scanned = running_scan(_with_markers(fit, probe, ts, id_col, value, length, include_end), _MARKED, sums=["_v"], counts=["_v"])
+    marks = scanned.where(F.col("_side") != 0)
+    upto = F.col("_rsum__v")
+    return marks.groupBy(F.col("_ref").alias(id_col)).agg(
+        F.sum(F.when(F.col("_side") > 0, upto).otherwise(-upto)).alias("_fsum"),
+        F.sum(F.col("_rcnt__v") * F.col("_side")).cast("bigint").alias("_fcnt"),
+    )
+
+
+_MARKED = ["_t", "_k", "_id", "_side"]
+
+
+def _with_markers(fit: DataFrame, probe: DataFrame, ts: str, id_col: str, value: str, length: str, include_end: bool) -> DataFrame:
+    """Fit values ``_v`` with two markers for each probe row with a time, where its
+    frame starts (``_side`` -1) and ends (1). Sort it by ``_MARKED``."""
     dtype = dict(fit.dtypes)[value]
     dtype = "bigint" if dtype in INTEGERS else "double"
     data = fit.where(F.col(ts).isNotNull()).select(
@@ -154,14 +169,7 @@ def window_sums(
         F.col(id_col).cast("long").alias("_id"), F.col(id_col).cast("long").alias("_ref"),
         F.lit(-1).alias("_side"), F.lit(None).cast(dtype).alias("_v"),
     )
-    scanned = running_scan(data.unionByName(ends).unionByName(starts), ["_t", "_k", "_id", "_side"],
-                           sums=["_v"], counts=["_v"])
-    marks = scanned.where(F.col("_side") != 0)
-    upto = F.col("_rsum__v")
-    return marks.groupBy(F.col("_ref").alias(id_col)).agg(
-        F.sum(F.when(F.col("_side") > 0, upto).otherwise(-upto)).alias("_fsum"),
-        F.sum(F.col("_rcnt__v") * F.col("_side")).cast("bigint").alias("_fcnt"),
-    )
+    return data.unionByName(ends).unionByName(starts)
 
 
 def trailing_stat(
