@@ -54,22 +54,9 @@ def fit_points(fit: DataFrame, x_col: str, y_col: str, value_cols: list[str], fn
     )
 
 
-def neighbor_sums(
-    probe_points: DataFrame,
-    points: DataFrame,
-    x_col: str,
-    y_col: str,
-    value_cols: list[str],
-    radius: float,
-    metric: str = "chebyshev",
-    include_colocated: bool = False,
-    fn: str | Statistic = "mean",
-) -> DataFrame:
-    """For each distinct probe point, the partial aggregates of ``value_cols``
-    over fit points (from ``fit_points``) with ``distance < radius`` (and
-    ``distance > 0`` unless ``include_colocated``). Output: x, y, ``_rows`` and
-    the partials. Points without neighbours are absent.
-    """
+def neighbor_pairs(probe_points: DataFrame, points: DataFrame, x_col: str, y_col: str, radius: float, metric: str = "chebyshev") -> DataFrame:
+    """Each distinct probe point ``_px``, ``_py`` with every row of ``points`` (at
+    ``_fx``, ``_fy``) nearer than ``radius``, and their distance ``_d``."""
     width = float(radius) * (1.0 + 1e-6)
     fit_pts = (
         points.withColumn("_cx", F.floor(F.col("_fx") / width))
@@ -87,16 +74,44 @@ def neighbor_sums(
         .drop("_o")
     )
     d = distance(metric, F.col("_px") - F.col("_fx"), F.col("_py") - F.col("_fy"))
-    cond = d < F.lit(float(radius))
+    return probes.join(fit_pts, ["_cx", "_cy"], "inner").withColumn("_d", d).where(F.col("_d") < F.lit(float(radius)))
+
+
+def neighbor_sums(
+    probe_points: DataFrame,
+    points: DataFrame,
+    x_col: str,
+    y_col: str,
+    value_cols: list[str],
+    radius: float,
+    metric: str = "chebyshev",
+    include_colocated: bool = False,
+    fn: str | Statistic = "mean",
+) -> DataFrame:
+    """For each distinct probe point, the partial aggregates of ``value_cols``
+    over fit points (from ``fit_points``) with ``distance < radius`` (and
+    ``distance > 0`` unless ``include_colocated``). Output: x, y, ``_rows`` and
+    the partials. Points without neighbours are absent.
+    """
+    pairs = neighbor_pairs(probe_points, points, x_col, y_col, radius, metric)
     if not include_colocated:
-        cond = cond & (d > F.lit(0.0))
-    pairs = probes.join(fit_pts, ["_cx", "_cy"], "inner").where(cond)
+        pairs = pairs.where(F.col("_d") > F.lit(0.0))
     sums = [F.sum("_rows").alias("_rows")]
     for v in value_cols:
         sums += merge(v, fn)
     return pairs.groupBy("_px", "_py").agg(*sums).withColumnRenamed("_px", x_col).withColumnRenamed("_py", y_col)
 
 
+def neighbor_value_counts(probe_points: DataFrame, fit: DataFrame, x_col: str, y_col: str, value: str, radius: float, metric: str = "chebyshev") -> DataFrame:
+    """How often each non-NULL ``value`` occurs around each distinct probe point:
+    x, y, ``colocated``, ``value`` and ``n``, those at the very point apart. Such
+    counts give medians, which partial aggregates cannot."""
+    points = fit.select(_clean(x_col).alias("_fx"), _clean(y_col).alias("_fy"), F.col(value).alias("value")).where(
+        "_fx is not null and _fy is not null and value is not null").groupBy("_fx", "_fy", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = neighbor_pairs(probe_points, points, x_col, y_col, radius, metric)
+    return pairs.groupBy(F.col("_px").alias(x_col), F.col("_py").alias(y_col), (F.col("_d") == 0).alias("colocated"), "value").agg(F.sum("n").alias("n"))
+
+
 def neighbor_stat_name(col: str, metric: str = "chebyshev", fn: str | Statistic = "mean") -> str:
     """Generated feature name of a neighbour statistic."""
     return f"feature_{col}_{fn}_nbr_{metric}"
