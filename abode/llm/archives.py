@@ -26,6 +26,7 @@ from abode.llm.common import store
 # Documents to a batch, by size.
 _BATCH_BYTES = 4 << 20
 _BREAK = b"\r\n"
+_CAPTURES = ("response", "resource", "revisit")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -112,8 +113,8 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             continue
         fields = {}
         while line := reader.line().strip():
-            name, _, value = line.decode().partition(": ")
-            fields[name] = value
+            name, _, value = line.decode(errors="replace").partition(":")
+            fields[name.strip()] = value.strip()
         yield fields, reader.take(int(fields["Content-Length"]))
 
 
@@ -198,16 +199,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The captures in all gzipped WARC files of a folder: ``record_type``,
     ``uri``, ``date``, ``digest`` and ``payload_length`` of the full payload,
     ``refers_to``, the address of the capture that a revisit refers to, and
-    ``block``, the record's own content."""
+    ``block``, the record's own content.
+
+    Archives of any writer will do. Where a record doesn't state its payload's
+    digest or length, they are taken from the block; the length of a revisit,
+    whose payload lies elsewhere, is then null. Records that capture nothing,
+    such as requests and metadata, are passed over."""
     schema = pa.schema([(n, pa.string()) for n in ("record_type", "uri", "date", "digest")] + [("payload_length", pa.int64()), ("refers_to", pa.string()), ("block", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
             for data in b["content"]:
                 for f, block in warc_records(data.as_py()):
-                    if f["WARC-Type"] != "warcinfo":
-                        digest = f["WARC-Payload-Digest"].removeprefix("sha1:")
-                        yield f["WARC-Type"], f["WARC-Target-URI"], f["WARC-Date"], digest, int(f["Payload-Length"]), f.get("WARC-Refers-To-Target-URI"), block
+                    if f["WARC-Type"] in _CAPTURES:
+                        payload, length, stated = block[payload_start(block) :], f.get("Payload-Length"), f.get("WARC-Payload-Digest")
+                        if length is None and f["WARC-Type"] != "revisit":
+                            length = len(payload)
+                        digest = stated.removeprefix("sha1:") if stated else payload_digest(payload)
+                        yield (f["WARC-Type"], f.get("WARC-Target-URI", "").strip("<>"), f["WARC-Date"], digest,
+                               None if length is None else int(length), f.get("WARC-Refers-To-Target-URI"), block)
 
     shape = "record_type string, uri string, date string, digest string, payload_length long, refers_to string, block binary"
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")

@@ -1,5 +1,9 @@
 """SentencePiece encoding by Viterbi search over a trie of words, and decoding.
 
+The vocabulary was made for merging pieces by score. So the search takes a step
+only if merging would leave the new piece and the one before it apart, and of
+all ways to cut a word only the one that merging ends with is left.
+
 No piece of such a vocabulary crosses from a word into the space after it, so a
 text can be encoded word by word. The distinct words of a batch, each marked
 with the space before it, are sorted; that order is a depth-first walk of their
@@ -50,14 +54,34 @@ class PieceModel:
             self.surface[i] = bytes([value])
         self.surface[self.unknown_id] = "⁇".encode()
         self.words: dict[str, bytes] = {}
+        self.apart: dict[tuple[int, int], bool] = {}
+        self.names = {i: piece for piece, (_, i) in self.pieces.items()}
 
     def _unknown(self, char: str) -> list[int]:
         """Ids of a character without a piece: its bytes, if the vocabulary has them."""
         return [self.bytes.get(b, self.unknown_id) for b in char.encode()] if self.bytes else [self.unknown_id]
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of both pieces gives back these two. The
+        best-scoring neighbours merge first, the leftmost of equals."""
+        pair = left, right
+        if pair not in self.apart:
+            if len(self.apart) >= _REMEMBERED_WORDS:
+                self.apart.clear()
+            parts = list(self.names[left] + self.names[right])
+            none = -math.inf, -1
+            while len(parts) > 1:
+                scores = [self.pieces.get(a + b, none)[0] for a, b in zip(parts, parts[1:])]
+                best = max(scores)
+                if best == none[0]:
+                    break
+                i = scores.index(best)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.apart[pair] = parts == [self.names[left], self.names[right]]
+        return self.apart[pair]
+
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """The best-scoring pieces of each distinct word, in sorted order. Of
-        equally good pieces that end at one place, the longest wins."""
+        """The pieces of each distinct word, in sorted order."""
         get = self.endings.get
         score, back, before = [0.0], [(0, -1)], ""
         for word in sorted(words):
@@ -72,7 +96,8 @@ class PieceModel:
                 for begin in range(end - 1, -1, -1):
                     found = get(word[begin:end], 0)
                     if found:
-                        if score[begin] + found[0] >= best:
+                        last = back[begin][1]
+                        if score[begin] + found[0] >= best and (last < 0 or self.stay_apart(last, found[1])):
                             best, step = score[begin] + found[0], (begin, found[1])
                     elif found == 0:
                         break

@@ -70,9 +70,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
     smaller id, and with fewer than ``k`` candidates all are returned.
     Vectors of another length than the query's are no candidates. Repeated
-    rows are separate candidates, but a repeated query counts once.
+    rows are separate candidates, but a repeated query counts once. Rows
+    without an id take no part, since nothing could name them.
     """
-    queries = queries.select("vec_id", "vector").distinct()
+    vectors = vectors.where("vec_id is not null")
+    queries = queries.where("vec_id is not null").select("vec_id", "vector").distinct()
     blocks = lambda n, size: max(1, -(-n // size))
     across, down = blocks(vectors.count(), BLOCK), blocks(queries.count(), QUERY_BLOCK)
     spread = lambda size, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(size)).cast("int")

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small made-up rows with odd cases."""
 
+import gzip
 import os
 import random
 from collections import Counter
@@ -9,7 +10,6 @@ import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from abode.llm import archives, language, lines, packing, pieces, recurrent, simhash, sketches, suffixes, topk, toxicity
@@ -158,21 +158,36 @@ def test_assignment_balances_cost():
     assert {i: k for i, _, _, k in placed[:2]} == {0: 0, 1: 1}
 
 
-def test_pieces_equal_a_library_search_and_decode_back(spark, docs, texts):
+def test_pieces_equal_the_librarys_and_decode_back(spark, docs, texts, odd_root):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY)
-    proto = sentencepiece_model_pb2.ModelProto()
-    with open(path, "rb") as f:
-        proto.ParseFromString(f.read())
-    proto.trainer_spec.model_type = 1  # the best-scoring segmentation instead of merges
-    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-    model = pieces.PieceModel(path)
-    # An unknown character makes the library's scores too large to be exact.
-    plain = [t for t in texts if t and "\n" not in t and len(t) < 5000]
-    assert [x.tolist() for x in model.encode(plain)] == library.encode(plain)
+    library, model, rng = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceModel(path), random.Random(8)
+    signs = ["abehinorst", "  ▁ab", "éßя中日🎉\n\t", "0123 -=("]
+    odd = [r.text for r in spark.read.parquet(f"{odd_root}/documents.parquet").select("text").collect()]
+    mixed = ["".join(rng.choice(rng.choice(signs)) for _ in range(rng.randrange(60))) for _ in range(3000)]
+    for some in (texts, odd, mixed):
+        some = [t or "" for t in some]
+        assert [x.tolist() for x in model.encode(some)] == library.encode(some)
     got = {r.doc_id: r.text for r in pieces.decode_pieces(pieces.encode_pieces(docs)).collect()}
     assert [got[i] for i in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records that lack digests and lengths, next to ones that capture nothing."""
+    http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\nhello"
+    kinds = [("warcinfo", b"x"), ("request", b"GET /"), ("response", http), ("resource", b"hello"), ("revisit", b""), ("metadata", b"m: 1")]
+    head = "WARC/1.0\r\nWARC-Type:{}\r\nWARC-Target-URI: <http://a.b/>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\nContent-Length: {}\r\n\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(gzip.compress(head.format(k, len(b)).encode() + b + b"\r\n\r\n") for k, b in kinds))
+    got = {r.record_type: r for r in archives.read_warc(spark, str(tmp_path)).collect()}
+    assert {k: r.payload_length for k, r in got.items()} == {"response": 5, "resource": 5, "revisit": None}
+    assert got["response"].digest == got["resource"].digest == archives.payload_digest(b"hello")
+    assert got["response"].uri == "http://a.b/" and bytes(got["response"].block) == http
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (None, [9.0, 9.0]), (2, [0.0, 1.0])], "vec_id long, vector array<double>")
+    assert [tuple(r) for r in topk.nearest(rows, rows).orderBy("query_id").collect()] == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
 def test_sketches_estimate_containment_and_merge():
     words = prose(random.Random(5), 4000).split()
     long, part = " ".join(words), " ".join(words[:1000])
