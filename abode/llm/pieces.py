@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,7 +32,30 @@ _MARK = "▁"
 _WORD = re.compile(f"{_MARK}+[^{_MARK}]*")
 # An unknown character scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
+
+
+class Neighbours(dict):
+    """Remembers of two pieces, by id, whether merging their characters gives back
+    these two. The best-scoring neighbours merge first, the leftmost of equals."""
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]) -> None:
+        self.pieces, self.names = pieces, {i: piece for piece, (_, i) in pieces.items()}
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= 4 * _REMEMBERED_WORDS:
+            self.clear()
+        left, right = self.names[pair[0]], self.names[pair[1]]
+        parts, none = list(left + right), (-math.inf, -1)
+        while len(parts) > 1:
+            scores = [self.pieces.get(a + b, none)[0] for a, b in zip(parts, parts[1:])]
+            best = max(scores)
+            if best == none[0]:
+                break
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        self[pair] = apart = parts == [left, right]
+        return apart
 
 
 class PieceModel:
@@ -54,35 +78,16 @@ class PieceModel:
             self.surface[i] = bytes([value])
         self.surface[self.unknown_id] = "⁇".encode()
         self.words: dict[str, bytes] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.names = {i: piece for piece, (_, i) in self.pieces.items()}
+        self.older: dict[str, bytes] = {}
+        self.apart = Neighbours(self.pieces)
 
     def _unknown(self, char: str) -> list[int]:
         """Ids of a character without a piece: its bytes, if the vocabulary has them."""
         return [self.bytes.get(b, self.unknown_id) for b in char.encode()] if self.bytes else [self.unknown_id]
 
-    def stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the characters of both pieces gives back these two. The
-        best-scoring neighbours merge first, the leftmost of equals."""
-        pair = left, right
-        if pair not in self.apart:
-            if len(self.apart) >= _REMEMBERED_WORDS:
-                self.apart.clear()
-            parts = list(self.names[left] + self.names[right])
-            none = -math.inf, -1
-            while len(parts) > 1:
-                scores = [self.pieces.get(a + b, none)[0] for a, b in zip(parts, parts[1:])]
-                best = max(scores)
-                if best == none[0]:
-                    break
-                i = scores.index(best)
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            self.apart[pair] = parts == [self.names[left], self.names[right]]
-        return self.apart[pair]
-
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """The pieces of each distinct word, in sorted order."""
-        get = self.endings.get
+        get, apart = self.endings.get, self.apart
         score, back, before = [0.0], [(0, -1)], ""
         for word in sorted(words):
             shared = 0
@@ -92,36 +97,49 @@ class PieceModel:
                 shared += 1
             del score[shared + 1 :], back[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                best, step = -math.inf, (end - 1, -1)
+                # Where no piece ends, a character is unknown.
+                best, step = score[end - 1] + self.unknown_score, (end - 1, -1)
                 for begin in range(end - 1, -1, -1):
                     found = get(word[begin:end], 0)
                     if found:
                         last = back[begin][1]
-                        if score[begin] + found[0] >= best and (last < 0 or self.stay_apart(last, found[1])):
+                        if last < 0 or apart[last, found[1]]:
+                            # Merging ends one way only, so no other piece can end here.
                             best, step = score[begin] + found[0], (begin, found[1])
+                            break
                     elif found == 0:
                         break
-                if word[end - 1] not in self.pieces and score[end - 1] + self.unknown_score > best:
-                    best, step = score[end - 1] + self.unknown_score, (end - 1, -1)
                 score.append(best)
                 back.append(step)
             ids, end = [], len(word)
             while end:
                 begin, i = back[end]
-                ids += [i] if i >= 0 else reversed(self._unknown(word[begin]))
+                if i >= 0:
+                    ids.append(i)
+                else:
+                    ids += reversed(self._unknown(word[begin]))
                 end = begin
+            ids.reverse()
             before = word
-            yield word, ids[::-1]
+            yield word, ids
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null or empty one."""
         split = [_WORD.findall((_MARK + t).replace(" ", _MARK)) if t else [] for t in texts]
         if len(self.words) > _REMEMBERED_WORDS:
-            self.words.clear()
-        new = {w for words in split for w in words}.difference(self.words)
-        for word, ids in self.encode_words(new):
-            self.words[word] = np.array(ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join([self.words[w] for w in words]), np.int32) for words in split]
+            # Words in use move on from the older half; the rest are forgotten.
+            self.older, self.words = self.words, {}
+        coded = [list(map(self.words.get, words)) for words in split]
+        missing = [[i for i, ids in enumerate(c) if ids is None] for c in coded]
+        new = {words[i] for words, places in zip(split, missing) for i in places}
+        for word in new & self.older.keys():
+            self.words[word] = self.older[word]
+        for word, ids in self.encode_words(new.difference(self.older)):
+            self.words[word] = array("i", ids).tobytes()
+        for words, ids, places in zip(split, coded, missing):
+            for i in places:
+                ids[i] = self.words[words[i]]
+        return [np.frombuffer(b"".join(ids), np.int32) for ids in coded]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts in front."""
@@ -144,7 +162,7 @@ def encode_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(_path(vocabulary))
-        for b in slices(batches, "text", 1 << 21):
+        for b in slices(batches, "text", 1 << 22):
             ids = model.encode(b["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
