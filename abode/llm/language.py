@@ -102,16 +102,18 @@ def probabilities(model: LanguageModel, texts: list[bytes], block: int = 1024) -
     owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
     rows = np.concatenate([np.zeros((0, SEGMENT), np.int16), *parts])
     total = np.zeros((len(texts), len(model.languages)))
+    forward, backward = (np.ascontiguousarray(x.T) for x in model.out)
     for a in range(0, len(rows), block):
-        ids = np.ascontiguousarray(rows[a : a + block].T)
-        logits = np.zeros((SEGMENT, ids.shape[1], len(model.languages)), np.float32)
+        ids = np.ascontiguousarray(rows[a : a + block].T, np.intp)
+        # Languages come before sequences, which keeps the sums over them fast.
+        logits = np.zeros((SEGMENT, len(model.languages), ids.shape[1]), np.float32)
         for t, h in recurrent.run(model.table, ids, model.weights):
-            logits[t] += h[0] @ model.out[0]
-            logits[-1 - t] += h[1] @ model.out[1]
-        logits += model.bias
+            logits[t] += forward @ h[0].T
+            logits[-1 - t] += backward @ h[1].T
+        logits += model.bias[:, None]
         np.exp(logits, out=logits)
-        logits *= ((ids != _PAD) / logits.sum(axis=2))[:, :, None]
-        np.add.at(total, owner[a : a + block], logits.sum(axis=0))
+        logits *= ((ids != _PAD) / logits.sum(axis=1))[:, None]
+        np.add.at(total, owner[a : a + block], logits.sum(axis=0).T)
     return total / np.maximum(1, [[len(t)] for t in texts])
 
 

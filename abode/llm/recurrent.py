@@ -74,26 +74,35 @@ def run(table: np.ndarray, ids: np.ndarray, weights: np.ndarray):
     steps, n = ids.shape
     size = weights.shape[1]
     rows = table.shape[1]
-    # The tanh form of the sigmoid halves its input; that is done once, here.
-    scale = np.ones(3 * size, np.float32)
-    scale[: 2 * size] = 0.5
-    flat, weights = (table * scale).reshape(2 * rows, -1).astype(np.float32), (weights * scale).astype(np.float32)
-    h, g, a = np.zeros((2, n, size), np.float32), np.empty((2 * n, 3 * size), np.float32), np.empty((2, n, 3 * size), np.float32)
+    # Each gate has arrays of its own, which keeps them in one piece. The tanh form
+    # of the sigmoid halves its input, and a reset gate of twice the size its
+    # candidate's weights; that is done once, here.
+    parts = [(slice(k * size, (k + 1) * size), table_scale, weight_scale) for k, (table_scale, weight_scale) in enumerate(((0.5, 0.5), (0.5, 0.5), (1, 0.5)))]
+    by_reset, by_update, by_new = [(table[:, :, at] * s).reshape(2 * rows, size).astype(np.float32) for at, s, _ in parts]
+    to_reset, to_update, to_new = [np.ascontiguousarray(weights[:, :, at] * s, np.float32) for at, _, s in parts]
+    h, reset, update, new, given = (np.zeros((2, n, size), np.float32) for _ in range(5))
+    flat = given.reshape(2 * n, size)
     both = np.concatenate([ids, ids[::-1] + rows], axis=1)
-    gates = g.reshape(2, n, 3 * size)
     for t in range(steps):
-        np.take(flat, both[t], axis=0, out=g, mode="clip")
-        np.matmul(h, weights, out=a)
-        rz = gates[:, :, : 2 * size] + a[:, :, : 2 * size]
-        np.tanh(rz, out=rz)
-        rz *= 0.5
-        rz += 0.5
-        c = a[:, :, 2 * size :] * rz[:, :, :size]
-        c += gates[:, :, 2 * size :]
-        np.tanh(c, out=c)
-        h -= c
-        h *= rz[:, :, size:]
-        h += c
+        np.matmul(h, to_reset, out=reset)
+        np.take(by_reset, both[t], axis=0, out=flat, mode="clip")
+        reset += given
+        np.tanh(reset, out=reset)
+        reset += 1
+        np.matmul(h, to_update, out=update)
+        np.take(by_update, both[t], axis=0, out=flat, mode="clip")
+        update += given
+        np.tanh(update, out=update)
+        update *= 0.5
+        update += 0.5
+        np.matmul(h, to_new, out=new)
+        new *= reset
+        np.take(by_new, both[t], axis=0, out=flat, mode="clip")
+        new += given
+        np.tanh(new, out=new)
+        h -= new
+        h *= update
+        h += new
         yield t, h
 
 
