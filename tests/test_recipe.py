@@ -86,3 +86,10 @@ def test_feature_table_is_independent_of_partitioning(spark, small_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a.listing_id.is_unique and not compare(a, b)
+
+
+def test_stages_share_the_stored_rows(spark, small_root):
+    from abode.plans.recipe import feature_table_with_extras
+
+    # No stage goes back to the table, which would shuffle all listings again.
+    assert not [f for f in feature_table_with_extras(spark, small_root).inputFiles() if "listings.parquet" in f]
