@@ -31,7 +31,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from abode.llm.common import keyed, read_table, row_shape, slices, store, stored_for, with_text
+from abode.llm.common import keyed, read_table, row_shape, slices, store, with_text
+from abode.session import stored_for
 
 LENGTH = 200
 SEED_BYTES = 32

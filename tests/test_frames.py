@@ -87,3 +87,18 @@ def test_own_statistic_of_groups_and_neighbours(spark, fn):
     close(got, {k: geomean(v) if len(v) >= 12 else rare for k, v in groups.items()})
     near = {r.id: r.feature_v_geomean_nbr_chebyshev for r in neighbor_means(df, df, "x", "y", ["v"], 1.5, fn=fn).collect()}
     close(near, {i: geomean([v for _, _, a, b, v in data if v is not None and 0 < max(abs(a - x), abs(b - y)) < 1.5]) for i, _, x, y, _ in data})
+
+
+def test_median_leaves_no_sorted_copies(spark):
+    """Each digit's scan is larger than the values themselves, so only those of the times and of the distinct values stay."""
+    import glob
+
+    from abode.session import checkpoint_dir
+
+    shape = "id long, t timestamp_ntz, v long"
+    fit = spark.createDataFrame([(i, START + dt.timedelta(minutes=i), i * 7 % 600) for i in range(600)], shape)
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{folder}/abode-scan-*"))
+    made = TimeFrames(fit, fit.select("id", "t"), "t", "id", "v", "1 day")
+    assert made.median("m").where("id = 3").first().m == 7.0
+    assert len(set(glob.glob(f"{folder}/abode-scan-*")) - before) <= 2
