@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from abode.operators.joins import lookup_join
 from abode.operators.statistics import Statistic, finish, merge, partials
+from abode.session import shuffle_partitions
 
 METRICS = ("chebyshev", "euclidean", "cityblock")
 
@@ -72,6 +73,9 @@ def neighbor_pairs(probe_points: DataFrame, points: DataFrame, x_col: str, y_col
         .withColumn("_cx", F.floor(F.col("_px") / width) + F.col("_o.dx"))
         .withColumn("_cy", F.floor(F.col("_py") / width) + F.col("_o.dy"))
         .drop("_o")
+        # The points are few bytes, but each meets many others: by size alone, Spark
+        # would put them all into one task.
+        .repartition(shuffle_partitions(probe_points.sparkSession), "_cx", "_cy")
     )
     d = distance(metric, F.col("_px") - F.col("_fx"), F.col("_py") - F.col("_fy"))
     return probes.join(fit_pts, ["_cx", "_cy"], "inner").withColumn("_d", d).where(F.col("_d") < F.lit(float(radius)))

@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, small_root):
     plan = plan_of(manager_price_gap(spark, small_root))
     schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert schemas and all("description" not in s and "photos" not in s for s in schemas)
+
+
+def test_neighbour_pairs_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from abode.operators.spatial import fit_points, neighbor_pairs
+
+    # Few bytes, but many pairs: a size-based plan would make one task of them.
+    grid = spark.range(900).select((F.col("id") % 30).cast("double").alias("x"), (F.col("id") / 30).cast("int").cast("double").alias("y"))
+    pairs = neighbor_pairs(grid, fit_points(grid, "x", "y", []), "x", "y", 2.0)
+    assert sum(1 for part in pairs.rdd.glom().map(len).collect() if part) > 1
