@@ -93,3 +93,22 @@ def test_stages_share_the_stored_rows(spark, small_root):
 
     # No stage goes back to the table, which would shuffle all listings again.
     assert not [f for f in feature_table_with_extras(spark, small_root).inputFiles() if "listings.parquet" in f]
+
+
+def test_both_splits_are_transformed_together(spark, tmp_path, monkeypatch):
+    from abode.plans.stages import NeighborStatsModel
+    from abode.schema import LISTINGS_SCHEMA
+
+    # Listings made up for the test; an unlabelled one belongs to no split.
+    made = {"bathrooms": 1.0, "bedrooms": 2, "latitude": 40.7, "longitude": -73.9, "manager_id": "m", "building_id": "b",
+            "created": "2016-04-01 10:00:00", "features": ["Pool"], "photos": []}
+    rows = [{**made, "listing_id": i, "price": 1000 + i, "interest_level": None if i == 7 else ("low", "high")[i % 2]} for i in range(60)]
+    spark.createDataFrame([tuple(r.get(f.name) for f in LISTINGS_SCHEMA) for r in rows], LISTINGS_SCHEMA).write.parquet(f"{tmp_path}/listings.parquet")
+    calls, transform = [], NeighborStatsModel._transform
+    monkeypatch.setattr(NeighborStatsModel, "_transform", lambda self, df: calls.append(1) or transform(self, df))
+    training_features = recipe.save_split_features(spark, str(tmp_path), f"{tmp_path}/features")[1:]
+    assert len(calls) == 1
+    table = recipe.build_feature_table(spark, str(tmp_path))
+    for saved, part in zip(training_features, ("not holdout", "holdout")):
+        expected = table.where(part).drop("holdout")
+        assert saved.count() > 0 and sorted(saved.collect(), key=str) == sorted(expected.select(*saved.columns).collect(), key=str)
